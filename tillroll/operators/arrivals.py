@@ -25,7 +25,7 @@ def latest_deliveries(arrivals: DataFrame, columns=S.TRANSACTION_COLUMNS, extra=
     aggregation that combines on the map side, so a transaction delivered
     many times costs one row per map task in the shuffle.
     """
-    carried = [c for c in (*columns, *extra) if c != "transaction_id"]
+    carried = [c for c in (*columns, *extra) if c not in ("transaction_id", "delivery_id")]
     latest = F.max(F.struct("delivery_id", *carried)).alias("_latest")
     picked = arrivals.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(latest)
     return picked.select(

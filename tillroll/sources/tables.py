@@ -56,3 +56,11 @@ def shared_work_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder below the shared work folder for one run's output."""
     return f"{shared_work_dir(spark)}/tillroll/{label}-{uuid.uuid4().hex}"
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """Path pattern for streaming table ``name``: matches a single Parquet file or a folder of them.
+
+    Spark's file stream source needs a folder or a glob; the glob covers both layouts.
+    """
+    return table_path(data_dir, name) + "*"
