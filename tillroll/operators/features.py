@@ -97,15 +97,12 @@ class ChurnFeatures:
         return self.model.transform(customers)
 
 
-def churn_feature_pipeline(
-    numeric: Sequence[str] = CHURN_NUMERIC_FEATURES,
-    categorical: Sequence[str] = CHURN_CATEGORICAL_FEATURES,
-) -> Pipeline:
-    """Index categories by training frequency, one-hot encode, assemble, scale without centring.
+def category_encoding_stages(categorical: Sequence[str] = CHURN_CATEGORICAL_FEATURES) -> list:
+    """Index categories by training frequency, then one-hot encode them.
 
     Indexes follow descending frequency with ties by value; NULL and values
     unseen in training share one extra index, which the encoder drops, so
-    they encode as all zeros. A NULL or NaN numeric input is an error.
+    they encode as all zeros.
     """
     categorical = list(categorical)
     stages = []
@@ -127,6 +124,19 @@ def churn_feature_pipeline(
                 dropLast=True,
             )
         )
+    return stages
+
+
+def churn_feature_pipeline(
+    numeric: Sequence[str] = CHURN_NUMERIC_FEATURES,
+    categorical: Sequence[str] = CHURN_CATEGORICAL_FEATURES,
+) -> Pipeline:
+    """Encode categories, assemble them after the numeric columns, scale without centring.
+
+    A NULL or NaN numeric input is an error, not a silent default.
+    """
+    categorical = list(categorical)
+    stages = category_encoding_stages(categorical)
     stages.append(
         VectorAssembler(
             inputCols=list(numeric) + [_onehot(c) for c in categorical],
@@ -140,19 +150,35 @@ def churn_feature_pipeline(
     return Pipeline(stages=stages)
 
 
+def _training_rows(labelled: DataFrame) -> DataFrame:
+    train = labelled.where(F.col("split") == "train")
+    if train.isEmpty():
+        raise ValueError("no training rows to fit the churn features on")
+    return train
+
+
 def prepare_churn_features(
     labelled: DataFrame,
     numeric: Sequence[str] = CHURN_NUMERIC_FEATURES,
     categorical: Sequence[str] = CHURN_CATEGORICAL_FEATURES,
 ) -> ChurnFeatures:
     """Fit the churn feature pipeline on ``split == 'train'`` rows and apply it to all rows."""
-    train = labelled.where(F.col("split") == "train")
-    if train.isEmpty():
-        raise ValueError("no training rows to fit the churn features on")
-    model = churn_feature_pipeline(numeric, categorical).fit(train)
+    model = churn_feature_pipeline(numeric, categorical).fit(_training_rows(labelled))
     return ChurnFeatures(model, model.transform(labelled), tuple(numeric), tuple(categorical))
 
 
+def encode_categories(
+    labelled: DataFrame, categorical: Sequence[str] = CHURN_CATEGORICAL_FEATURES
+) -> ChurnFeatures:
+    """Fit only the category encoding on training rows and apply it to all rows.
+
+    Needs no numeric column, so it works where a customer has no usable
+    measure (for example no timestamped sale, hence no recency).
+    """
+    model = Pipeline(stages=category_encoding_stages(categorical)).fit(_training_rows(labelled))
+    return ChurnFeatures(model, model.transform(labelled), (), tuple(categorical))
+
+
 def category_indexes(spark: SparkSession, prepared: ChurnFeatures) -> DataFrame:
     """``column_name, value, label_index``: the fitted indexes, plus the shared NULL/unseen index."""
     rows = []

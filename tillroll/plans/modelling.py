@@ -107,7 +107,7 @@ TRAIN_TEST_SPLIT_SQL = _SPLIT_SQL
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer type and city numbered by training frequency, plus the shared unseen index."""
-    return features.category_indexes(spark, _prepared(spark, data_dir))
+    return features.category_indexes(spark, features.encode_categories(_labelled(spark, data_dir)))
 
 
 INDEX_CATEGORIES_SQL = f"""
@@ -125,7 +125,7 @@ SELECT column_name, NULL, CAST(count(*) AS INTEGER) FROM c GROUP BY column_name"
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer row: size and hot slot of the customer type and city encodings."""
-    return features.one_hot_slots(_prepared(spark, data_dir))
+    return features.one_hot_slots(features.encode_categories(_labelled(spark, data_dir)))
 
 
 ONE_HOT_ENCODE_SQL = f"""

@@ -105,7 +105,7 @@ def landing_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # DuckDB statement of the processed table over a transaction relation named
 # ``{source}``: the same rules as ``process_transactions``.
-PROCESSED_TRANSACTIONS_SQL = r"""
+PROCESSED_TRANSACTIONS_TEMPLATE = r"""
 SELECT transaction_id, timestamp, customer_id, customer_name, city,
        upper(trim(customer_type, ' ')) AS customer_type,
        product_name,
@@ -154,8 +154,8 @@ WHERE price > 0 AND quantity > 0 AND total_amount > 0 AND is_valid_transaction
 
 
 def processed_sql(source: str = "txn_feed") -> str:
-    """``PROCESSED_TRANSACTIONS_SQL`` over the relation ``source``."""
-    return PROCESSED_TRANSACTIONS_SQL.replace("{source}", source)
+    """``PROCESSED_TRANSACTIONS_TEMPLATE`` over the relation ``source``."""
+    return PROCESSED_TRANSACTIONS_TEMPLATE.replace("{source}", source)
 
 
 # DuckDB statement of the text export typed by ``coerce_types``.
