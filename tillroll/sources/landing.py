@@ -24,7 +24,9 @@ RAW_COLUMNS = tuple(f.name for f in RAW_SCHEMA.fields)
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headered CSV files with every column read as text, plus ``source_file`` and ``line_no``.
 
-    No inference pass, no trimming, and an empty field stays ``''``. Line
+    No inference pass and no trimming. CSV cannot tell an empty field from
+    a missing one; as in Spark's reader, an unquoted empty field is NULL and
+    a quoted ``""`` is ``''``, while the text ``NULL`` stays text. Line
     numbers count the header as line 1 and assume one record per line. They
     are computed without gathering a file into one task: each file split
     counts its own rows, the (few) per-split counts give each split its

@@ -171,8 +171,15 @@ def read_kpi_history(spark: SparkSession, table_root: str) -> DataFrame:
 # --- hourly revenue ---------------------------------------------------------------------
 
 
+def hour_start(ts: Column) -> Column:
+    """Start of the hour of a zone-less timestamp, built from its fields so no time zone applies."""
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
+    )
+
+
 def _on_time(df: DataFrame) -> DataFrame:
-    hour = F.date_trunc("hour", F.col("timestamp"))
+    hour = hour_start(F.col("timestamp"))
     deadline = hour + F.expr(f"INTERVAL {HOUR_DEADLINE}")
     return (
         df.where(F.col("transaction_id").isNotNull() & F.col("timestamp").isNotNull())
@@ -213,26 +220,35 @@ def start_hourly_revenue_stream(
 ) -> StreamingQuery:
     """Emit ``window_start, transactions, revenue`` per hour to Parquet at ``sink`` once final.
 
-    The watermark follows the hours' deadlines, held back by the deadline
-    and the clock-skew allowance, so it never passes the arrival time of a
-    delivery still to come; an hour is emitted once the watermark passes its
-    deadline, and its state is then dropped. The file sink commits each
-    batch exactly once.
+    The watermark follows the deadlines of on-time deliveries, held back by
+    the deadline and the clock-skew allowance, so it never passes the
+    arrival time of a delivery still to come (arrivals are in log order).
+    An hour is emitted once the watermark passes its deadline, and its
+    state is then dropped; the newest hours wait for newer sales. The file
+    sink commits each batch exactly once.
     """
     delay = _interval_seconds(HOUR_DEADLINE) + _interval_seconds(CLOCK_SKEW_ALLOWANCE)
-    on_time = _on_time(read_delivery_stream(spark, source, max_files_per_trigger)).withWatermark(
-        "deadline", f"{delay} seconds"
+    ts = F.col("timestamp")
+    # Watermarks need a zoned timestamp; the deadline is rebuilt from its fields in UTC,
+    # so the event clock is the same whatever the session time zone.
+    event_deadline = F.make_timestamp(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0), F.lit("UTC")
+    ) + F.expr(f"INTERVAL {HOUR_DEADLINE}")
+    on_time = (
+        _on_time(read_delivery_stream(spark, source, max_files_per_trigger))
+        .withColumn("_event_deadline", event_deadline)
+        .withWatermark("_event_deadline", f"{delay} seconds")
     )
     carried = [c for c in S.TRANSACTION_COLUMNS if c != "transaction_id"]
     latest = (
-        on_time.groupBy("deadline", "transaction_id")
+        on_time.groupBy("_event_deadline", "window_start", "transaction_id")
         .agg(F.max(F.struct("delivery_id", *carried)).alias("_l"))
-        .select("deadline", "transaction_id", *[F.col(f"_l.{c}").alias(c) for c in carried])
+        .select(
+            "_event_deadline", "window_start", "transaction_id", *[F.col(f"_l.{c}").alias(c) for c in carried]
+        )
     )
-    per_hour = _revenue_per_window(apply_row_rules(latest), ["deadline"]).select(
-        (F.col("deadline") - F.expr(f"INTERVAL {HOUR_DEADLINE}")).alias("window_start"),
-        "transactions",
-        "revenue",
+    per_hour = _revenue_per_window(apply_row_rules(latest), ["_event_deadline", "window_start"]).select(
+        "window_start", "transactions", "revenue"
     )
     writer = (
         per_hour.writeStream.outputMode("append")
