@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.quantiles import exact_lower_quantile
+from tillroll.sources.tables import checkpointed
 
 # How a customer is identified for churn: the same person in two cities is two rows.
 ACTIVITY_KEYS = ("customer_id", "customer_name", "city", "customer_type")
@@ -76,10 +77,12 @@ def churn_labels(
     """Add ``churn``: 1 when inactive too long, buying too rarely, or spending below the median.
 
     The median is exact: the smallest spend with at least half the rows at
-    or below it. A NULL comparison counts as false. The label is a rule over
+    or below it. Finding it takes a few passes over the customer rows, so
+    they are checkpointed first. A NULL comparison counts as false. The label is a rule over
     the customer's own features, not a forecast, so a model that learns it
     measures how well it recovers the rule.
     """
+    recency = checkpointed(recency)
     threshold = exact_lower_quantile(recency, "total_purchase_amount", spend_quantile)
     churned = (
         (F.col("recency_days") > inactive_days)

@@ -20,6 +20,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -157,14 +158,37 @@ def _training_rows(labelled: DataFrame) -> DataFrame:
     return train
 
 
+def measured(numeric: Sequence[str] = CHURN_NUMERIC_FEATURES):
+    """True for rows whose numeric features are all present (not NULL, not NaN)."""
+    ok = F.lit(True)
+    for c in numeric:
+        ok = ok & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
+    return F.coalesce(ok, F.lit(False))
+
+
 def prepare_churn_features(
     labelled: DataFrame,
     numeric: Sequence[str] = CHURN_NUMERIC_FEATURES,
     categorical: Sequence[str] = CHURN_CATEGORICAL_FEATURES,
 ) -> ChurnFeatures:
-    """Fit the churn feature pipeline on ``split == 'train'`` rows and apply it to all rows."""
-    model = churn_feature_pipeline(numeric, categorical).fit(_training_rows(labelled))
-    return ChurnFeatures(model, model.transform(labelled), tuple(numeric), tuple(categorical))
+    """Fit the churn feature pipeline on ``split == 'train'`` rows and apply it to all rows.
+
+    A row with a missing numeric measure (a customer row whose sales carry
+    no timestamp has no recency) is never given a made-up value: it keeps
+    its category encoding, but ``features`` and ``scaled_features`` are
+    NULL, it takes no part in fitting, and models leave it unscored. The
+    assembler itself still rejects NULL and NaN, so nothing slips through.
+    """
+    ok = measured(numeric)
+    model = churn_feature_pipeline(numeric, categorical).fit(_training_rows(labelled).where(ok))
+    encoding = PipelineModel(stages=model.stages[: -2])
+    unmeasured = (
+        encoding.transform(labelled.where(~ok))
+        .withColumn("features", F.lit(None).cast(VectorUDT()))
+        .withColumn("scaled_features", F.lit(None).cast(VectorUDT()))
+    )
+    rows = model.transform(labelled.where(ok)).unionByName(unmeasured)
+    return ChurnFeatures(model, rows, tuple(numeric), tuple(categorical))
 
 
 def encode_categories(
@@ -214,8 +238,9 @@ def one_hot_slots(prepared: ChurnFeatures, keys: Sequence[str] = ACTIVITY_KEYS)
 
 
 def as_array(column: str, alias: str | None = None):
-    """A vector column as ``array<double>``."""
-    return vector_to_array(F.col(column)).alias(alias or column)
+    """A vector column as ``array<double>``; a NULL vector stays NULL."""
+    v = F.col(column)
+    return F.when(v.isNotNull(), vector_to_array(v)).alias(alias or column)
 
 
 @dataclass

@@ -17,6 +17,7 @@ from tillroll.operators.customers import ACTIVITY_KEYS
 from tillroll.operators.evaluation import area_under_roc, weighted_f1 as weighted_f1_of
 from tillroll.operators.features import as_array
 from tillroll.plans.processing import processed_sql, processed_transactions
+from tillroll.sources.tables import checkpointed
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,7 +263,8 @@ SEGMENT_FEATURES_SQL = f"WITH p AS ({processed_sql()})\n{_SEGMENT_FEATURES_SQL}"
 
 
 def _standardized(spark: SparkSession, data_dir: str) -> features.StandardizedSegments:
-    return features.standardize_segment_features(segment_features(spark, data_dir))
+    # Scaling and clustering read the customer rows many times; read them from a checkpoint.
+    return features.standardize_segment_features(checkpointed(segment_features(spark, data_dir)))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:

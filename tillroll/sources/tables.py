@@ -64,3 +64,17 @@ def stream_path(data_dir: str, name: str) -> str:
     Spark's file stream source needs a folder or a glob; the glob covers both layouts.
     """
     return table_path(data_dir, name) + "*"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, lineage cut.
+
+    Used where a small derived table (one row per customer) is read several
+    times: later passes read the checkpoint instead of replaying the whole
+    transaction pipeline, and a lost executor costs a re-read, not a
+    recomputation. The folder is the session's ``spark.checkpoint.dir``.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_work_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
