@@ -8,7 +8,7 @@ is its current version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schema as S
@@ -42,10 +42,14 @@ def merge_deliveries(current: DataFrame, arrivals: DataFrame) -> DataFrame:
     rules; a latest delivery that fails them removes the transaction.
     """
     latest = latest_deliveries(arrivals)
-    kept = current.select(*S.TRANSACTION_COLUMNS).join(
+    current = current.select(*S.TRANSACTION_COLUMNS)
+    # Rows without an id can never be replaced; they bypass the join instead of
+    # all hashing to the one partition of the NULL key.
+    without_id = current.where(F.col("transaction_id").isNull())
+    kept = current.where(F.col("transaction_id").isNotNull()).join(
         latest.select("transaction_id"), "transaction_id", "left_anti"
     )
-    return kept.unionByName(latest)
+    return kept.unionByName(without_id).unionByName(latest)
 
 
 def arrival_lateness_profile(arrivals: DataFrame) -> DataFrame:
@@ -53,25 +57,31 @@ def arrival_lateness_profile(arrivals: DataFrame) -> DataFrame:
 
     Lateness is ``arrived_at - timestamp`` floored to whole seconds
     (negative when the shop's clock ran ahead). A re-delivery is a row whose
-    transaction id appeared at a smaller ``delivery_id``; the first delivery
-    of each id is found with a window partitioned by id, one shuffle.
+    transaction id appeared at a smaller ``delivery_id``: every id has
+    exactly one first delivery, so a slot's re-deliveries are its rows with
+    an id minus the first deliveries that fell in it. Both sides are plain
+    aggregations that combine on the map side, so an id delivered very many
+    times never gathers into one task, as a window over the id would.
     """
     lateness_us = F.timestamp_diff("MICROSECOND", F.col("timestamp"), F.col("arrived_at"))
-    first = F.min("delivery_id").over(Window.partitionBy("transaction_id"))
-    # Rows without an id are never re-deliveries; keeping them out of the
-    # window keeps the NULL id from becoming one huge partition.
-    with_id = arrivals.where(F.col("transaction_id").isNotNull()).select(
-        "batch_no", lateness_us.alias("_late_us"), (F.col("delivery_id") > first).alias("_repeat")
+    per_slot = arrivals.groupBy("batch_no").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if(lateness_us > LATE_AFTER_SECONDS * MICROS_PER_SECOND).alias("late_deliveries"),
+        F.max(F.floor(lateness_us / F.lit(MICROS_PER_SECOND))).cast("bigint").alias("max_lateness_seconds"),
+        F.count("transaction_id").alias("_with_id"),
     )
-    without_id = arrivals.where(F.col("transaction_id").isNull()).select(
-        "batch_no", lateness_us.alias("_late_us"), F.lit(False).alias("_repeat")
+    first = F.min(F.struct("delivery_id", "batch_no")).alias("_first")
+    firsts = (
+        arrivals.where(F.col("transaction_id").isNotNull())
+        .groupBy("transaction_id")
+        .agg(first)
+        .groupBy(F.col("_first.batch_no").alias("batch_no"))
+        .agg(F.count(F.lit(1)).alias("_firsts"))
     )
-    rows = with_id.unionByName(without_id)
-    return rows.groupBy("batch_no").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.count_if(F.col("_late_us") > LATE_AFTER_SECONDS * MICROS_PER_SECOND).alias("late_deliveries"),
-        F.max(F.floor(F.col("_late_us") / F.lit(MICROS_PER_SECOND))).cast("bigint").alias(
-            "max_lateness_seconds"
-        ),
-        F.count_if(F.col("_repeat")).alias("repeated_deliveries"),
+    return per_slot.join(firsts, "batch_no", "left").select(
+        "batch_no",
+        "deliveries",
+        "late_deliveries",
+        "max_lateness_seconds",
+        (F.col("_with_id") - F.coalesce(F.col("_firsts"), F.lit(0))).alias("repeated_deliveries"),
     )

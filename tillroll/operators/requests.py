@@ -23,6 +23,8 @@ TIME_PERIOD_GROUPINGS = {"hourly": "hour", "daily": "weekday", "monthly": "month
 
 # Join key of "every customer type", distinct from any ``=<type>`` key.
 _ALL_TYPES = "*"
+# Requests are spread over this many salt buckets when joined on a low-cardinality key.
+SALT_BUCKETS = 32
 
 
 def _type_key(customer_type: Column) -> Column:
@@ -34,6 +36,22 @@ def _views(requests: DataFrame, view: str) -> DataFrame:
     return requests.where(F.col("view") == F.lit(view))
 
 
+def salted_join(
+    requests: DataFrame, answers: DataFrame, keys: list[str], how: str = "inner", buckets: int = SALT_BUCKETS
+) -> DataFrame:
+    """Join many requests to a small answer table on a key with few distinct values.
+
+    A plain join sends every request with the same key (all requests for
+    "every customer type", say) to one task. Here each request gets a salt
+    from its id and the answer table is copied once per salt, so the
+    requests of one key spread over ``buckets`` tasks. The answer table is an
+    aggregate (a row per key and city or bucket), so the copies stay small.
+    """
+    salted_requests = requests.withColumn("_salt", F.pmod(F.xxhash64("request_id"), F.lit(buckets)))
+    salted_answers = answers.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted_requests.join(salted_answers, [*keys, "_salt"], how).drop("_salt")
+
+
 def area_category_requests(processed: DataFrame, requests: DataFrame) -> DataFrame:
     """Per ``area`` request: the city's top category by spend and that spend.
 
@@ -41,7 +59,8 @@ def area_category_requests(processed: DataFrame, requests: DataFrame) -> DataFra
     """
     best = top_category_per_city(processed).withColumnRenamed("city", "area")
     asked = _views(requests, "area").select("request_id", "area")
-    return asked.join(best, "area", "left").select("request_id", "area", "category", "total_spent")
+    # Popular cities draw many requests; salting keeps one city's requests off a single task.
+    return salted_join(asked, best, ["area"], "left").select("request_id", "area", "category", "total_spent")
 
 
 def _by_type_and_all(df: DataFrame, group: list[str], aggs: list[Column]) -> DataFrame:
@@ -87,8 +106,8 @@ def dashboard_slice_requests(processed: DataFrame, requests: DataFrame) -> DataF
     )
     columns = ["request_id", "city", "total_spent", "transactions", "customers", "total_quantity"]
     return (
-        listed.join(per_city, ["type_key", "city"]).select(*columns)
-        .unionByName(every_city.join(per_city, "type_key").select(*columns))
+        salted_join(listed, per_city, ["type_key", "city"]).select(*columns)
+        .unionByName(salted_join(every_city, per_city, ["type_key"]).select(*columns))
     )
 
 
@@ -114,6 +133,6 @@ def advanced_period_requests(processed: DataFrame, requests: DataFrame) -> DataF
         _type_key(F.col("customer_type")).alias("type_key"),
         grouping[F.col("time_period")].alias("period"),
     ).where(F.col("period").isNotNull())
-    return asked.join(per_bucket, ["type_key", "period"]).select(
+    return salted_join(asked, per_bucket, ["type_key", "period"]).select(
         "request_id", "bucket", "avg_total", "transactions"
     )
