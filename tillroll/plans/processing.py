@@ -28,7 +28,7 @@ from tillroll.operators.profiling import (
     missing_value_profile,
     numeric_summary,
 )
-from tillroll.sources.sinks import write_table
+from tillroll.sources.sinks import read_typed_csv, write_table
 from tillroll.sources.tables import new_work_path, read_table
 
 log = logging.getLogger(__name__)
@@ -72,9 +72,10 @@ def run_processing_job(
     for row in missing_value_profile(source).collect():
         log.info("missing %s: %d", row["column_name"], row["missing"])
     write_table(process_transactions(source), output_path, fmt=fmt)
-    processed = spark.read.schema(S.PROCESSED_SCHEMA).format(fmt).options(
-        **({"header": "true"} if fmt == "csv" else {})
-    ).load(output_path)
+    if fmt == "csv":
+        processed = read_typed_csv(spark, output_path, S.PROCESSED_SCHEMA)
+    else:
+        processed = spark.read.schema(S.PROCESSED_SCHEMA).format(fmt).load(output_path)
     for row in numeric_summary(processed).collect():
         log.info("summary %s", row.asDict())
     for row in count_by_customer_type(processed).collect():
@@ -103,6 +104,17 @@ def landing_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_processing_job(spark, typed, new_work_path(spark, "processed-from-landing"))
 
 
+def processed_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processing job writing headered CSV, as the processed zone of a CSV-based stack.
+
+    The table is read back with the declared schema; CSV keeps every value
+    (padding, empty text apart from NULL, microseconds), so the result
+    equals the Parquet-backed processed table.
+    """
+    source = read_table(spark, data_dir, "txn_feed")
+    return run_processing_job(spark, source, new_work_path(spark, "processed-csv"), fmt="csv")
+
+
 # DuckDB statement of the processed table over a transaction relation named
 # ``{source}``: the same rules as ``process_transactions``.
 PROCESSED_TRANSACTIONS_TEMPLATE = r"""
@@ -183,3 +195,4 @@ FROM txn_text
 # The processed table of the typed text export, in DuckDB SQL.
 LANDING_TO_PROCESSED_SQL = processed_sql("(" + TYPED_LANDING_SQL + ")")
 TRANSACTION_ETL_SQL = processed_sql("txn_feed")
+PROCESSED_CSV_EXPORT_SQL = TRANSACTION_ETL_SQL

@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll import schema as S
-from tillroll.sources.sinks import write_table
+from tillroll.sources.sinks import CSV_READ_NULL_MARKER, write_table
 
-# A NULL marker for CSV reads that cannot occur in real text, so an empty field stays ''.
-_CSV_NULL_MARKER = "\u0000<null>\u0000"
 
 RAW_SCHEMA = S.TEXT_EXPORT_SCHEMA
 RAW_COLUMNS = tuple(f.name for f in RAW_SCHEMA.fields)
@@ -37,7 +35,7 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     rows = (
         spark.read.schema(text_schema)
         .option("header", "true")
-        .option("nullValue", _CSV_NULL_MARKER)
+        .option("nullValue", CSV_READ_NULL_MARKER)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
