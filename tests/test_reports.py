@@ -103,3 +103,39 @@ def test_requests_bind_values_literally(spark):
     assert slices == [(4, "Fernhill")]
     periods = [(r["request_id"], r["bucket"]) for r in requests.advanced_period_requests(p, reqs).collect()]
     assert periods == [(5, "10")]
+
+
+def _rank_ok(values, v, p, slack):
+    """Whether ``v`` is a value whose rank is within ``slack`` of ceil(p * n)."""
+    import math
+
+    ordered = sorted(values)
+    target = math.ceil(p * len(ordered))
+    ranks = [i + 1 for i, x in enumerate(ordered) if x == v]
+    return any(abs(r - target) <= slack for r in ranks)
+
+
+def test_numeric_summary_quartiles_within_bound(spark, medium_dir):
+    from tillroll.operators.profiling import numeric_summary
+    from tillroll.plans.processing import processed_transactions
+
+    p = processed_transactions(spark, medium_dir).persist()
+    summary = {r["measure"]: r for r in numeric_summary(p).collect()}
+    for measure in ("price", "quantity", "total_amount"):
+        values = [float(r[0]) for r in p.select(measure).collect() if r[0] is not None]
+        row = summary[measure]
+        assert row["n"] == len(values) and row["min"] == min(values) and row["max"] == max(values)
+        for q, col in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            assert _rank_ok(values, row[col], q, 0.001 * len(values) + 1)
+    p.unpersist()
+
+
+def test_median_spend_within_bound(spark, medium_dir):
+    from tillroll.operators.customers import customer_activity, median_customer_spend
+    from tillroll.plans.processing import processed_transactions
+
+    activity = customer_activity(processed_transactions(spark, medium_dir)).persist()
+    values = [r[0] for r in activity.select("total_purchase_amount").collect()]
+    median = median_customer_spend(activity).first()["median_spend"]
+    assert _rank_ok(values, median, 0.5, 0.01 * len(values) + 1)
+    activity.unpersist()

@@ -61,10 +61,18 @@ def customer_recency(activity: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
-def median_customer_spend(activity: DataFrame) -> DataFrame:
-    """Approximate median of ``total_purchase_amount`` (rank error within 1% of the rows)."""
+# Rank accuracy of the approximate median: rank error at most n / accuracy (0.1% of the rows).
+MEDIAN_ACCURACY = 1000
+
+
+def median_customer_spend(activity: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+    """Approximate median of ``total_purchase_amount`` from Spark's quantile sketch.
+
+    The sketch merges across tasks, so the cost does not grow with the
+    number of distinct amounts; its rank error is at most ``n / accuracy``.
+    """
     return activity.agg(
-        F.percentile_approx("total_purchase_amount", 0.5, 100).alias("median_spend")
+        F.percentile_approx("total_purchase_amount", 0.5, accuracy).alias("median_spend")
     )
 
 
