@@ -92,3 +92,16 @@ def test_hourly_stream_emits_final_hours_like_the_batch(spark, odd_dir):
     last_emitted = emitted.agg(F.max("window_start")).first()[0]
     assert open_hours and all(r["window_start"] > last_emitted for r in open_hours)
     assert emitted.select("window_start").distinct().count() == emitted.count()
+
+
+def test_compaction_keeps_the_table(spark, odd_dir):
+    source, log, _ = _log_as_files(spark, odd_dir, 5)
+    root = tempfile.mkdtemp(prefix="run-")
+    deliveries.start_processed_table_stream(
+        spark, source, f"{root}/t", f"{root}/c", max_files_per_trigger=1, compact_every=2
+    ).awaitTermination()
+    assert _same(deliveries.read_current_table(spark, f"{root}/t"), _batch_table(log))
+    # The newest base covers batch 3; batch 4 is read from its change set.
+    import os
+
+    assert sorted(os.listdir(f"{root}/t/base")) == ["upto=1", "upto=3"]

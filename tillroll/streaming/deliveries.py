@@ -4,11 +4,13 @@ Two jobs read the log with a declared schema and record their progress in
 a checkpoint, so a stopped job resumes after its last committed batch:
 
 * :func:`start_processed_table_stream` keeps a processed-transactions table
-  current. Each micro-batch is merged into the table by transaction id,
-  the latest delivery winning, and the merged table is written as a new
-  version named after the batch. Rerunning a batch after a stop rewrites
-  that same version from the same inputs, so every delivery is applied
-  exactly once. Running sales KPIs are recorded after every batch.
+  current. Each micro-batch writes the change it makes (the processed latest
+  delivery of each id it holds, or a tombstone when that delivery fails the
+  rules) to a folder named after the batch; the table is the latest version
+  of each id over a compacted base and the later change sets. Rerunning a
+  batch after a stop rewrites that same folder from the same inputs, so
+  every delivery is applied exactly once. Running sales KPIs are recorded
+  after every batch.
 * :func:`start_hourly_revenue_stream` reports revenue per event-time hour.
   A delivery counts only if it arrives within two hours after its hour
   closes; the watermark then lets Spark emit each hour once and drop its
@@ -72,70 +74,116 @@ def read_delivery_stream(spark: SparkSession, path: str, max_files_per_trigger:
 
 
 # --- current processed table ------------------------------------------------------------
+#
+# Layout under the table root:
+#   changes/batch_id=<n>/   the processed latest delivery of every id delivered in batch n,
+#                           and a tombstone for each id whose latest delivery fails the rules
+#   base/upto=<n>/          a compacted snapshot of everything up to batch n
+# The current table is, per id, the row with the highest delivery_id among the newest base
+# and the change sets after it, kept if it is not a tombstone.
+
+_LIVE = "_live"
+# Fold change sets into a new base snapshot after this many micro-batches.
+COMPACT_EVERY = 8
 
-_VERSION_COLUMN = "version"
+_TABLE_SCHEMA = T.StructType(
+    S.PROCESSED_SCHEMA.fields
+    + [
+        T.StructField("arrived_at", T.TimestampNTZType()),
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField(_LIVE, T.BooleanType()),
+    ]
+)
+_CHANGE_SCHEMA = T.StructType(_TABLE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed versions under ``root``: folders ``version=<n>`` holding a success marker."""
+def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of sub-folders ``<prefix>=<n>`` of ``folder`` holding a success marker."""
     jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
+    path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
     found = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{_VERSION_COLUMN}="):
+        if status.isDirectory() and name.startswith(f"{prefix}="):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 
 
-_TABLE_SCHEMA = T.StructType(
-    S.PROCESSED_SCHEMA.fields
-    + [T.StructField("arrived_at", T.TimestampNTZType()), T.StructField("delivery_id", T.LongType())]
-)
+def change_set(batch: DataFrame) -> DataFrame:
+    """The changes one batch of deliveries makes, by transaction id.
+
+    Each id's latest delivery in the batch, processed, with ``_live`` true;
+    an id whose latest delivery fails the processing rules gets a tombstone
+    (``_live`` false) that removes any earlier version. Cost: the batch only.
+    """
+    latest = latest_deliveries(batch, extra=("arrived_at", "delivery_id"))
+    kept = apply_row_rules(latest).withColumn(_LIVE, F.lit(True))
+    removed = latest.join(kept.select("transaction_id"), "transaction_id", "left_anti").select(
+        "transaction_id", "delivery_id", F.lit(False).alias(_LIVE)
+    )
+    return kept.select(*_TABLE_SCHEMA.fieldNames()).unionByName(removed, allowMissingColumns=True)
 
 
-def _read_version(spark: SparkSession, root: str, version: int | None) -> DataFrame:
-    if version is None:
+def _merge_latest(rows: DataFrame) -> DataFrame:
+    """Per id, the row with the highest ``delivery_id`` (tombstones included)."""
+    carried = [c for c in _TABLE_SCHEMA.fieldNames() if c not in ("transaction_id", "delivery_id")]
+    latest = F.max(F.struct("delivery_id", *carried)).alias("_l")
+    return rows.groupBy("transaction_id").agg(latest).select(
+        "transaction_id", *[F.col(f"_l.{c}").alias(c) for c in ("delivery_id", *carried)]
+    )
+
+
+def _merged(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    """Newest base plus later change sets (up to batch ``upto``), latest version per id."""
+    bases = [b for b in _committed(spark, f"{root}/base", "upto") if upto is None or b <= upto]
+    parts = []
+    after = -1
+    if bases:
+        after = bases[-1]
+        parts.append(spark.read.schema(_TABLE_SCHEMA).parquet(f"{root}/base/upto={after}"))
+    if _committed(spark, f"{root}/changes", "batch_id"):
+        changes = spark.read.schema(_CHANGE_SCHEMA).parquet(f"{root}/changes")
+        changes = changes.where(F.col("batch_id") > after)
+        if upto is not None:
+            changes = changes.where(F.col("batch_id") <= upto)
+        parts.append(changes.drop("batch_id"))
+    if not parts:
         return spark.createDataFrame([], _TABLE_SCHEMA)
-    return spark.read.schema(_TABLE_SCHEMA).parquet(f"{root}/{_VERSION_COLUMN}={version}")
+    rows = parts[0]
+    for extra in parts[1:]:
+        rows = rows.unionByName(extra)
+    return _merge_latest(rows)
 
 
 def read_current_table(spark: SparkSession, root: str) -> DataFrame:
-    """The latest committed version of the streamed processed table."""
-    versions = _versions(spark, root)
-    return _read_version(spark, root, versions[-1] if versions else None).select(*STREAM_TABLE_COLUMNS)
+    """The streamed processed table as of the last committed batch."""
+    return _merged(spark, root).where(F.col(_LIVE)).select(*STREAM_TABLE_COLUMNS)
 
 
 def upsert_deliveries(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """``current`` table rows merged with a batch of deliveries, by transaction id.
+    """Batch form of one micro-batch: ``current`` (table rows) with a batch of deliveries merged.
 
-    Each id's latest delivery in the batch replaces the table's row if it is
-    newer; if it fails the processing rules the transaction is removed.
-    Applying the same batch twice gives the same table.
+    ``current`` needs ``delivery_id``; the result is the live rows after
+    the merge. Applying the same batch twice gives the same table.
     """
-    latest = latest_deliveries(batch, extra=("arrived_at", "delivery_id"))
-    newer = latest.alias("n").join(
-        current.select("transaction_id", "delivery_id").alias("c"), "transaction_id", "left"
-    ).where(F.col("c.delivery_id").isNull() | (F.col("n.delivery_id") > F.col("c.delivery_id")))
-    newer = newer.select("n.*")
-    kept = current.join(newer.select("transaction_id"), "transaction_id", "left_anti")
-    processed = apply_row_rules(newer).select(*_TABLE_SCHEMA.fieldNames())
-    return kept.select(*_TABLE_SCHEMA.fieldNames()).unionByName(processed)
+    rows = current.withColumn(_LIVE, F.lit(True)).select(*_TABLE_SCHEMA.fieldNames())
+    return _merge_latest(rows.unionByName(change_set(batch))).where(F.col(_LIVE)).drop(_LIVE)
 
 
-def _upsert_batch(root: str, kpi_root: str):
+def _upsert_batch(root: str, kpi_root: str, compact_every: int):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = [v for v in _versions(spark, root) if v < batch_id]
-        current = _read_version(spark, root, earlier[-1] if earlier else None)
-        merged = upsert_deliveries(current, batch)
-        merged.write.mode("overwrite").parquet(f"{root}/{_VERSION_COLUMN}={batch_id}")
-        written = spark.read.schema(_TABLE_SCHEMA).parquet(f"{root}/{_VERSION_COLUMN}={batch_id}")
-        kpis = sales_kpis(written).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        # Overwriting this batch's own folder makes a replay after a stop idempotent.
+        change_set(batch).write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
+        current = _merged(spark, root, upto=batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            current.write.mode("overwrite").parquet(f"{root}/base/upto={batch_id}")
+            current = spark.read.schema(_TABLE_SCHEMA).parquet(f"{root}/base/upto={batch_id}")
+        kpis = sales_kpis(current.where(F.col(_LIVE))).withColumn("batch_id", F.lit(batch_id).cast("long"))
         kpis.write.mode("overwrite").parquet(f"{kpi_root}/batch_id={batch_id}")
 
     return run
@@ -148,15 +196,19 @@ def start_processed_table_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the processed table at ``table_root`` current from the delivery log at ``source``.
 
-    KPIs of the table after every batch go to ``<table_root>_kpis``. With
+    Each micro-batch writes only its own change set, so its cost follows
+    the batch, not the table; every ``compact_every`` batches the changes
+    are folded into a base snapshot so reads stay bounded. KPIs of the
+    table after every batch go to ``<table_root>_kpis``. With
     ``available_now`` the query processes what is in the log and stops.
     """
     writer = (
         read_delivery_stream(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(_upsert_batch(table_root, f"{table_root}_kpis"))
+        .writeStream.foreachBatch(_upsert_batch(table_root, f"{table_root}_kpis", compact_every))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
