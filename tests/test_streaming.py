@@ -105,3 +105,21 @@ def test_compaction_keeps_the_table(spark, odd_dir):
     import os
 
     assert sorted(os.listdir(f"{root}/t/base")) == ["upto=1", "upto=3"]
+
+
+def test_upsert_laws(spark, odd_dir):
+    from tillroll.operators.arrivals import upsert_processed
+    from tillroll.plans.processing import apply_row_rules, processed_transactions
+
+    log = read_table(spark, odd_dir, "txn_arrivals")
+    processed = processed_transactions(spark, odd_dir).persist()
+    once = upsert_processed(processed, log, apply_row_rules).persist()
+    again = upsert_processed(once, log, apply_row_rules)
+    cut = log.approxQuantile("delivery_id", [0.5], 0.0)[0]
+    first = upsert_processed(processed, log.where(F.col("delivery_id") <= cut), apply_row_rules)
+    in_parts = upsert_processed(first, log.where(F.col("delivery_id") > cut), apply_row_rules)
+    assert _same(once, again)
+    assert _same(once, in_parts)
+    # The same as reprocessing the export with the deliveries substituted.
+    feed = read_table(spark, odd_dir, "txn_feed")
+    assert _same(once, process_transactions(merge_deliveries(feed, log)))

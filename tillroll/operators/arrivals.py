@@ -52,6 +52,22 @@ def merge_deliveries(current: DataFrame, arrivals: DataFrame) -> DataFrame:
     return kept.unionByName(without_id).unionByName(latest)
 
 
+def upsert_processed(processed: DataFrame, arrivals: DataFrame, rules) -> DataFrame:
+    """The processed table with the delivery log merged in by transaction id.
+
+    Processing works per transaction id, so merging into the processed table
+    equals reprocessing the export with the deliveries substituted: rows of
+    delivered ids are replaced by their latest delivery after ``rules`` (the
+    per-row processing rules), and a latest delivery that fails them removes
+    the transaction. Inserts, replacements and removals form one relation,
+    written in one commit by the caller. Merging the same deliveries again
+    changes nothing.
+    """
+    latest = latest_deliveries(arrivals)
+    kept = processed.join(latest.select("transaction_id"), "transaction_id", "left_anti")
+    return kept.unionByName(rules(latest).select(*processed.columns))
+
+
 def arrival_lateness_profile(arrivals: DataFrame) -> DataFrame:
     """Per arrival slot: deliveries, late ones, worst lateness (s), re-deliveries.
 

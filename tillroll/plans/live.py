@@ -4,16 +4,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll import schema as S
 from tillroll.operators import arrivals
-from tillroll.plans.processing import process_transactions, processed_sql
-from tillroll.sources.tables import read_table
+from tillroll.plans.processing import apply_row_rules, processed_sql, processed_transactions
+from tillroll.sources.tables import (
+    latest_version,
+    new_work_path,
+    read_table,
+    read_version,
+    write_next_version,
+)
+
+
+def upsert_job(spark: SparkSession, table_root: str, log: DataFrame) -> int:
+    """Merge the delivery log into the newest version of the processed table at ``table_root``.
+
+    The merged table is written as the next version in one commit; returns
+    its number.
+    """
+    previous = latest_version(spark, table_root)
+    if previous is None:
+        raise ValueError(f"no committed processed table under {table_root}")
+    current = read_version(spark, table_root, previous, S.PROCESSED_SCHEMA)
+    merged = arrivals.upsert_processed(current, log, apply_row_rules)
+    return write_next_version(merged, table_root, previous)
 
 
 def arrivals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processed table after merging the delivery log into the export by id."""
-    feed = read_table(spark, data_dir, "txn_feed")
-    log = read_table(spark, data_dir, "txn_arrivals")
-    return process_transactions(arrivals.merge_deliveries(feed, log))
+    """The processed table of the export after the delivery log is merged in by transaction id.
+
+    The export's processed table is written as version 0, the upsert job
+    writes version 1, and that version is returned.
+    """
+    root = new_work_path(spark, "processed-versions")
+    write_next_version(processed_transactions(spark, data_dir), root, None)
+    version = upsert_job(spark, root, read_table(spark, data_dir, "txn_arrivals"))
+    return read_version(spark, root, version, S.PROCESSED_SCHEMA)
 
 
 _LATEST_SQL = """

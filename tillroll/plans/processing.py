@@ -16,7 +16,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schema as S
-from tillroll.operators.cleaning import cleaning_stage
+from tillroll.operators.cleaning import (
+    clamp_negatives,
+    cleaning_stage,
+    drop_missing_keys,
+    fill_defaults,
+    flag_consistent_totals,
+)
 from tillroll.operators.enrichment import (
     coerce_types,
     derived_columns,
@@ -49,6 +55,24 @@ def process_transactions(df: DataFrame) -> DataFrame:
     )
 
 
+def apply_row_rules(df: DataFrame) -> DataFrame:
+    """The per-row rules of the processing pipeline, without deduplication.
+
+    Drop rows missing a key, fill defaults, clamp negatives, flag totals,
+    normalise labels, keep valid sales and add derived columns. Columns
+    beyond the transaction's are carried along.
+    """
+    return (
+        df.transform(drop_missing_keys)
+        .transform(fill_defaults)
+        .transform(clamp_negatives)
+        .transform(flag_consistent_totals)
+        .transform(normalize_labels)
+        .transform(keep_valid_sales)
+        .transform(derived_columns)
+    )
+
+
 def processed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed table of the typed export ``txn_feed`` in ``data_dir`` (lazy)."""
     return process_transactions(read_table(spark, data_dir, "txn_feed"))

@@ -78,3 +78,46 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_work_dir(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def committed_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of sub-folders ``<prefix>=<n>`` of ``folder`` that hold a success marker.
+
+    Spark's file committer writes the marker last, so a folder without it
+    is a write that did not finish and is ignored.
+    """
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{prefix}="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """Newest committed version of the versioned table at ``root`` (``version=<n>`` folders)."""
+    versions = committed_numbers(spark, root, "version")
+    return versions[-1] if versions else None
+
+
+def read_version(spark: SparkSession, root: str, version: int, schema) -> DataFrame:
+    """One version of a versioned table."""
+    return spark.read.schema(schema).parquet(f"{root}/version={version}")
+
+
+def write_next_version(df: DataFrame, root: str, previous: int | None) -> int:
+    """Write ``df`` as the version after ``previous``, in one job commit; return its number.
+
+    Readers keep seeing ``previous`` until the new folder's success marker
+    exists. A run that stops before that leaves no marker, and its rerun
+    rewrites the same version.
+    """
+    version = 0 if previous is None else previous + 1
+    df.write.mode("overwrite").parquet(f"{root}/version={version}")
+    return version

@@ -30,14 +30,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll import schema as S
 from tillroll.operators.arrivals import latest_deliveries
-from tillroll.operators.cleaning import (
-    clamp_negatives,
-    drop_missing_keys,
-    fill_defaults,
-    flag_consistent_totals,
-)
-from tillroll.operators.enrichment import derived_columns, keep_valid_sales, normalize_labels
 from tillroll.operators.metrics import sales_kpis
+from tillroll.plans.processing import apply_row_rules
+from tillroll.sources.tables import committed_numbers
 
 # A delivery counts for its hour if it arrives before the hour's start plus this much.
 HOUR_DEADLINE = "3 hours"
@@ -47,24 +42,6 @@ CLOCK_SKEW_ALLOWANCE = "1 hour"
 STREAM_TABLE_COLUMNS = S.PROCESSED_COLUMNS + ("arrived_at",)
 
 
-def apply_row_rules(df: DataFrame) -> DataFrame:
-    """The per-row rules of the processing pipeline, without deduplication.
-
-    Drop rows missing a key, fill defaults, clamp negatives, flag totals,
-    normalise labels, keep valid sales and add derived columns. Columns
-    beyond the transaction's are carried along.
-    """
-    return (
-        df.transform(drop_missing_keys)
-        .transform(fill_defaults)
-        .transform(clamp_negatives)
-        .transform(flag_consistent_totals)
-        .transform(normalize_labels)
-        .transform(keep_valid_sales)
-        .transform(derived_columns)
-    )
-
-
 def read_delivery_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The delivery log at ``path`` (Parquet files) as a stream with the declared schema."""
     reader = spark.readStream.schema(S.ARRIVAL_SCHEMA)
@@ -97,22 +74,6 @@ _TABLE_SCHEMA = T.StructType(
 _CHANGE_SCHEMA = T.StructType(_TABLE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 
 
-def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Numbers ``n`` of sub-folders ``<prefix>=<n>`` of ``folder`` holding a success marker."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{prefix}="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
 def change_set(batch: DataFrame) -> DataFrame:
     """The changes one batch of deliveries makes, by transaction id.
 
@@ -139,13 +100,13 @@ def _merge_latest(rows: DataFrame) -> DataFrame:
 
 def _merged(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
     """Newest base plus later change sets (up to batch ``upto``), latest version per id."""
-    bases = [b for b in _committed(spark, f"{root}/base", "upto") if upto is None or b <= upto]
+    bases = [b for b in committed_numbers(spark, f"{root}/base", "upto") if upto is None or b <= upto]
     parts = []
     after = -1
     if bases:
         after = bases[-1]
         parts.append(spark.read.schema(_TABLE_SCHEMA).parquet(f"{root}/base/upto={after}"))
-    if _committed(spark, f"{root}/changes", "batch_id"):
+    if committed_numbers(spark, f"{root}/changes", "batch_id"):
         changes = spark.read.schema(_CHANGE_SCHEMA).parquet(f"{root}/changes")
         changes = changes.where(F.col("batch_id") > after)
         if upto is not None:
