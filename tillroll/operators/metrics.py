@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.enrichment import slice_sales
@@ -69,13 +69,14 @@ def dimension_values(df: DataFrame, dimensions: Sequence[str] = ("customer_type"
 def customer_type_share(df: DataFrame) -> DataFrame:
     """Revenue and percentage share per customer type, over all transactions.
 
-    The share's denominator is a window over the grouped result, which has
-    one row per customer type, so it stays tiny whatever the input size.
+    The share's denominator is the sum of the grouped revenues, attached as
+    a scalar subquery: Spark computes it once and inlines it, with no join
+    and no single-partition window.
     """
     revenue = _known(df, "customer_type").groupBy("customer_type").agg(
         _sum0("total_amount").alias("revenue")
     )
-    overall = F.sum("revenue").over(Window.partitionBy())
+    overall = revenue.select(F.sum("revenue")).scalar()
     return revenue.withColumn(
         "share_pct", F.try_divide(F.col("revenue") * 100.0, F.nullif(overall, F.lit(0.0)))
     )

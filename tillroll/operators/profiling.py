@@ -17,10 +17,12 @@ from tillroll.functions.text import is_missing, strip_white_space
 from tillroll.operators.cleaning import (
     KEY_COLUMNS,
     TOTAL_TOLERANCE,
-    consistent_total,
+    clamp_negatives,
     fill_defaults,
+    flag_consistent_totals,
     survivor_struct,
 )
+from tillroll.operators.enrichment import valid_sale
 
 # Rank accuracy of approximate quartiles: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
@@ -120,20 +122,16 @@ def cleaning_audit(
     per_id = flagged.groupBy(
         "_keyed", F.when(F.col("_keyed"), F.col("transaction_id")).alias("_id")
     ).agg(F.count(F.lit(1)).alias("_rows"), F.min(survivor_struct(rows, "transaction_id")).alias("s"))
-
-    def clamp(c: str):
-        v = F.col(f"s.{c}")
-        return F.when(v < 0, F.lit(0).cast(rows.schema[c].dataType)).otherwise(v)
-
-    price, quantity, total = clamp("price"), clamp("quantity"), clamp("total_amount")
-    gap_ok = F.abs(price * quantity - total) <= F.lit(tolerance)
-    kept = (price > 0) & (quantity > 0) & (total > 0) & F.coalesce(gap_ok, F.lit(False))
-    audit = per_id.agg(
+    survivors = per_id.select(
+        "_keyed", "_rows", *[F.col(f"s.{c}").alias(c) for c in rows.columns if c != "transaction_id"]
+    )
+    checked = flag_consistent_totals(clamp_negatives(survivors), tolerance)
+    audit = checked.agg(
         F.sum("_rows").alias("rows_before"),
         F.sum(F.when(~F.col("_keyed"), F.col("_rows"))).alias("missing_key_rows"),
         F.sum(F.when(F.col("_keyed"), F.col("_rows") - 1)).alias("duplicates_removed"),
         F.count_if(F.col("_keyed")).alias("rows_after_cleaning"),
-        F.count_if(F.col("_keyed") & kept).alias("rows_processed"),
+        F.count_if(F.col("_keyed") & valid_sale()).alias("rows_processed"),
     )
     return audit.select(
         F.coalesce("rows_before", F.lit(0)).cast("bigint").alias("rows_before"),
@@ -144,12 +142,3 @@ def cleaning_audit(
         F.col("rows_processed"),
     )
 
-
-__all__ = [
-    "cleaning_audit",
-    "consistent_total",
-    "count_by_customer_type",
-    "missing_value_profile",
-    "null_nan_counts",
-    "numeric_summary",
-]

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.metrics import sales_kpis
 from tillroll.plans.processing import processed_sql
 from tillroll.sources.tables import new_work_path, read_table, stream_path
 from tillroll.streaming import deliveries
@@ -90,7 +89,3 @@ p AS ({processed_sql("latest")})
 SELECT date_trunc('hour', timestamp) AS window_start, count(*) AS transactions, sum(total_amount) AS revenue
 FROM p GROUP BY 1"""
 
-
-def live_sales_kpis_from(table: DataFrame) -> DataFrame:
-    """KPIs of a processed table (used after each batch of the stream)."""
-    return sales_kpis(table)

@@ -297,7 +297,3 @@ def open_hours_after(deliveries: DataFrame, last_emitted: datetime.datetime | No
         return rows
     return rows.where(F.col("window_start") > F.lit(last_emitted))
 
-
-def latest_window(rows: DataFrame) -> Column:
-    """Newest ``window_start`` in ``rows``, as a scalar subquery."""
-    return rows.select(F.max("window_start")).scalar()
