@@ -95,20 +95,28 @@ def dashboard_slice_requests(processed: DataFrame, requests: DataFrame) -> DataF
             F.sum("quantity").alias("total_quantity"),
         ],
     )
+    # Each per-city row answers two kinds of request: those listing its city, and those
+    # asking for every city. Offering it under both keys lets one equi-join serve both,
+    # so the sales are aggregated once.
+    offered = per_city.withColumn(
+        "_for", F.explode(F.array(F.struct(F.lit(False).alias("all"), F.col("city").alias("city")),
+                                  F.struct(F.lit(True).alias("all"), F.lit("").alias("city"))))
+    )
+    offered = offered.select("*", F.col("_for.all").alias("_all"), F.col("_for.city").alias("_match")).drop("_for")
     asked = _views(requests, "demographics").select(
         "request_id", _type_key(F.col("customer_type")).alias("type_key"), "cities"
     )
-    listed = asked.where(F.size("cities") > 0).select(
-        "request_id", "type_key", F.explode(F.array_distinct("cities")).alias("city")
-    )
-    every_city = asked.where(F.col("cities").isNull() | (F.size("cities") == 0)).select(
-        "request_id", "type_key"
+    every_city = F.col("cities").isNull() | (F.size("cities") == 0)
+    wanted = asked.select(
+        "request_id",
+        "type_key",
+        every_city.alias("_all"),
+        F.explode(
+            F.when(every_city, F.array(F.lit(""))).otherwise(F.array_distinct("cities"))
+        ).alias("_match"),
     )
     columns = ["request_id", "city", "total_spent", "transactions", "customers", "total_quantity"]
-    return (
-        salted_join(listed, per_city, ["type_key", "city"]).select(*columns)
-        .unionByName(salted_join(every_city, per_city, ["type_key"]).select(*columns))
-    )
+    return salted_join(wanted, offered, ["type_key", "_all", "_match"]).select(*columns)
 
 
 def advanced_period_requests(processed: DataFrame, requests: DataFrame) -> DataFrame:
