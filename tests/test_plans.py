@@ -58,3 +58,13 @@ def test_reports_prune_columns_after_processing(spark, small_dir):
     # Only the aggregation's columns cross the second shuffle.
     exchange = plan.split("Exchange")[1]
     assert "customer_name" not in exchange.split("Arguments")[0]
+
+
+def test_settings_scale_with_input():
+    from tillroll.session import settings_for
+
+    small = settings_for(10 * 1024**2, total_cores=8)
+    huge = settings_for(100 * 1024**4, total_cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(huge["spark.sql.shuffle.partitions"]) == 409600
+    assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"

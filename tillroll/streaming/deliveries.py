@@ -292,8 +292,11 @@ def open_hours_after(deliveries: DataFrame, last_emitted: datetime.datetime | No
     deadline lies after the last arrival); this computes them from the same
     rules so the final report covers the whole log.
     """
-    rows = hourly_revenue(deliveries)
     if last_emitted is None:
-        return rows
-    return rows.where(F.col("window_start") > F.lit(last_emitted))
+        return hourly_revenue(deliveries)
+    # Only sales after the last emitted hour can belong to an open hour; the predicate on
+    # the raw timestamp reaches the Parquet scan, so older row groups are skipped.
+    first_open = last_emitted + datetime.timedelta(hours=1)
+    recent = deliveries.where(F.col("timestamp") >= F.lit(first_open))
+    return hourly_revenue(recent).where(F.col("window_start") > F.lit(last_emitted))
 
