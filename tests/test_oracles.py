@@ -29,13 +29,13 @@ def _cases():
 CASES = _cases()
 
 
-def test_every_reference_statement_has_a_job():
+def test_every_duckdb_statement_has_a_job():
     assert len(CASES) >= 60
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job, sql", CASES)
-def test_job_matches_reference_sql(spark, job, sql, folder):
+def test_job_matches_duckdb_statement(spark, job, sql, folder):
     import os
 
     from conftest import data_root

@@ -211,7 +211,7 @@ def _revenue_per_window(kept: DataFrame, keys: list[str]) -> DataFrame:
 def hourly_revenue(deliveries: DataFrame) -> DataFrame:
     """Batch form: revenue and count per hour of the latest on-time delivery of each id.
 
-    The reference semantics of the stream, over a complete log.
+    The defining semantics of the stream, over a complete log.
     """
     latest = latest_deliveries(_on_time(deliveries), extra=("window_start",))
     kept = apply_row_rules(latest)
