@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 ADVISORY_PARTITION_BYTES = 256 * 1024 * 1024
 # Largest file split read by one task.
 MAX_SPLIT_BYTES = 512 * 1024 * 1024
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def settings_for(input_bytes: int, total_cores: int) -> dict[str, str]:
@@ -37,6 +38,9 @@ def settings_for(input_bytes: int, total_cores: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(initial),
         "spark.sql.files.maxPartitionBytes": str(MAX_SPLIT_BYTES),
         "spark.sql.session.timeZone": "UTC",
+        # Streaming state (open hours and their transactions) in RocksDB on local disk,
+        # checkpointed incrementally, instead of on the executor heap.
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     }
 
 
