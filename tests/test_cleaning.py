@@ -134,3 +134,24 @@ def test_unit_price_half_up_and_zero_quantity(spark):
 def test_empty_input(spark):
     df = process_transactions(frame(spark, []))
     assert df.count() == 0
+
+
+def test_processing_job_profiles_input_while_writing(spark, odd_dir, caplog):
+    import logging
+    import tempfile
+
+    from tillroll.operators.profiling import missing_value_profile
+    from tillroll.plans.processing import run_processing_job
+    from tillroll.sources.tables import read_table
+
+    source = read_table(spark, odd_dir, "txn_feed")
+    with caplog.at_level(logging.INFO, logger="tillroll.plans.processing"):
+        written = run_processing_job(spark, source, tempfile.mkdtemp(prefix="run-") + "/p")
+    logged = {}
+    for record in caplog.records:
+        if record.getMessage().startswith("missing "):
+            column, count = record.getMessage()[len("missing "):].split(": ")
+            logged[column] = int(count)
+    expected = {r["column_name"]: r["missing"] for r in missing_value_profile(source).collect()}
+    assert logged == expected
+    assert written.count() == process_transactions(source).count()

@@ -28,18 +28,18 @@ from tillroll.operators.enrichment import valid_sale
 QUANTILE_ACCURACY = 10000
 
 
+def missing_value_counts(df: DataFrame) -> list:
+    """One ``count_if`` per column of ``df``, named after it, counting missing values."""
+    return [F.count_if(is_missing(F.col(f.name), f.dataType)).alias(f.name) for f in df.schema.fields]
+
+
 def missing_value_profile(df: DataFrame) -> DataFrame:
     """``column_name, missing`` for every column, in one pass.
 
     NULL is missing everywhere; doubles also count NaN, strings exactly
     ``''`` and ``'NULL'`` (case-sensitive, untrimmed).
     """
-    counts = df.agg(
-        *[
-            F.count_if(is_missing(F.col(f.name), f.dataType)).alias(f.name)
-            for f in df.schema.fields
-        ]
-    )
+    counts = df.agg(*missing_value_counts(df))
     pairs = ", ".join(f"'{c}', `{c}`" for c in df.columns)
     return counts.selectExpr(f"stack({len(df.columns)}, {pairs}) AS (column_name, missing)")
 
