@@ -123,3 +123,22 @@ def test_upsert_laws(spark, odd_dir):
     # The same as reprocessing the export with the deliveries substituted.
     feed = read_table(spark, odd_dir, "txn_feed")
     assert _same(once, process_transactions(merge_deliveries(feed, log)))
+
+
+def test_hourly_stream_resumes_without_double_counting(spark, odd_dir):
+    source, log, deliver_rest = _log_as_files(spark, odd_dir, 6, written=3)
+    root = tempfile.mkdtemp(prefix="run-")
+    sink, checkpoint = f"{root}/sink", f"{root}/c"
+    deliveries.start_hourly_revenue_stream(spark, source, sink, checkpoint, max_files_per_trigger=1).awaitTermination()
+    deliver_rest()
+    deliveries.start_hourly_revenue_stream(spark, source, sink, checkpoint, max_files_per_trigger=1).awaitTermination()
+    resumed = deliveries.read_hourly_revenue(spark, sink)
+
+    whole_source, _, _ = _log_as_files(spark, odd_dir, 6)
+    other = tempfile.mkdtemp(prefix="run-")
+    deliveries.start_hourly_revenue_stream(
+        spark, whole_source, f"{other}/sink", f"{other}/c", max_files_per_trigger=1
+    ).awaitTermination()
+    uninterrupted = deliveries.read_hourly_revenue(spark, f"{other}/sink")
+    assert resumed.select("window_start").distinct().count() == resumed.count()
+    assert _same(resumed.select("window_start", "transactions"), uninterrupted.select("window_start", "transactions"))
