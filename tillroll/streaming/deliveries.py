@@ -125,16 +125,6 @@ def read_current_table(spark: SparkSession, root: str) -> DataFrame:
     return _merged(spark, root).where(F.col(_LIVE)).select(*STREAM_TABLE_COLUMNS)
 
 
-def upsert_deliveries(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Batch form of one micro-batch: ``current`` (table rows) with a batch of deliveries merged.
-
-    ``current`` needs ``delivery_id``; the result is the live rows after
-    the merge. Applying the same batch twice gives the same table.
-    """
-    rows = current.withColumn(_LIVE, F.lit(True)).select(*_TABLE_SCHEMA.fieldNames())
-    return _merge_latest(rows.unionByName(change_set(batch))).where(F.col(_LIVE)).drop(_LIVE)
-
-
 def _upsert_batch(root: str, kpi_root: str, compact_every: int):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -288,9 +278,10 @@ def read_hourly_revenue(spark: SparkSession, sink: str) -> DataFrame:
 def open_hours_after(deliveries: DataFrame, last_emitted: datetime.datetime | None) -> DataFrame:
     """Batch answer for the hours a finished stream has not emitted yet.
 
-    At the end of a finite log the newest hours are still open (their
-    deadline lies after the last arrival); this computes them from the same
-    rules so the final report covers the whole log.
+    At the end of a finite log the newest hours are still open (the
+    watermark, which follows the hours of on-time sales, has not passed
+    their deadline); this computes them from the same rules so the final
+    report covers the whole log.
     """
     if last_emitted is None:
         return hourly_revenue(deliveries)
