@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -53,8 +55,6 @@ def test_processed_stream_equals_batch_and_survives_restart(spark, odd_dir):
         spark, source, table, checkpoint, max_files_per_trigger=2
     ).awaitTermination()
     assert _same(deliveries.read_current_table(spark, table), _batch_table(log))
-    history = deliveries.read_kpi_history(spark, table)
-    assert history.count() == 4
 
 
 def test_stream_table_matches_single_batch_merge(spark, odd_dir):
@@ -142,3 +142,23 @@ def test_hourly_stream_resumes_without_double_counting(spark, odd_dir):
     uninterrupted = deliveries.read_hourly_revenue(spark, f"{other}/sink")
     assert resumed.select("window_start").distinct().count() == resumed.count()
     assert _same(resumed.select("window_start", "transactions"), uninterrupted.select("window_start", "transactions"))
+
+
+def test_live_kpis_follow_the_table_across_batches_and_restarts(spark, odd_dir):
+    from tillroll.operators.metrics import sales_kpis
+    from tillroll.streaming import live_kpis
+
+    source, log, deliver_rest = _log_as_files(spark, odd_dir, 5, written=2)
+    root = tempfile.mkdtemp(prefix="run-")
+    kpis, checkpoint = f"{root}/kpis", f"{root}/c"
+    live_kpis.start_live_kpi_stream(spark, source, kpis, checkpoint, max_files_per_trigger=1).awaitTermination()
+    deliver_rest()
+    live_kpis.start_live_kpi_stream(spark, source, kpis, checkpoint, max_files_per_trigger=2).awaitTermination()
+    history = live_kpis.read_kpi_history(spark, kpis)
+    assert sorted(r["batch_id"] for r in history.collect()) == [0, 1, 2, 3]
+    got = live_kpis.latest_kpis(spark, kpis).first()
+    expected = sales_kpis(_batch_table(log)).first()
+    assert got["total_customers"] == expected["total_customers"]
+    assert got["total_transactions"] == expected["total_transactions"]
+    assert got["total_revenue"] == pytest.approx(expected["total_revenue"], rel=1e-12)
+    assert got["avg_order_value"] == pytest.approx(expected["avg_order_value"], rel=1e-12)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.processing import processed_sql
 from tillroll.sources.tables import new_work_path, read_table, stream_path
-from tillroll.streaming import deliveries
+from tillroll.streaming import deliveries, live_kpis
 
 
 def _run_processed_table_stream(spark: SparkSession, data_dir: str) -> str:
@@ -43,12 +43,17 @@ SELECT p.*, latest.arrived_at FROM p JOIN latest USING (transaction_id)"""
 
 
 def live_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales KPIs recorded after the last micro-batch of the delivery stream."""
-    history = deliveries.read_kpi_history(spark, _run_processed_table_stream(spark, data_dir))
-    last = history.select(F.max("batch_id")).scalar()
-    return history.where(F.col("batch_id") == last).select(
-        "total_revenue", "total_customers", "total_transactions", "avg_order_value"
+    """Running sales KPIs of the streamed processed table, after the last micro-batch.
+
+    The KPI stream keeps its own state, so each batch updates the totals
+    from its deltas instead of re-reading the table.
+    """
+    root = new_work_path(spark, "stream-kpis")
+    query = live_kpis.start_live_kpi_stream(
+        spark, stream_path(data_dir, "txn_arrivals"), f"{root}/kpis", f"{root}/checkpoint"
     )
+    query.awaitTermination()
+    return live_kpis.latest_kpis(spark, f"{root}/kpis")
 
 
 LIVE_SALES_KPIS_SQL = f"""

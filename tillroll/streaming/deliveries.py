@@ -9,8 +9,7 @@ a checkpoint, so a stopped job resumes after its last committed batch:
   rules) to a folder named after the batch; the table is the latest version
   of each id over a compacted base and the later change sets. Rerunning a
   batch after a stop rewrites that same folder from the same inputs, so
-  every delivery is applied exactly once. Running sales KPIs are recorded
-  after every batch.
+  every delivery is applied exactly once.
 * :func:`start_hourly_revenue_stream` reports revenue per event-time hour.
   A delivery counts only if it arrives within two hours after its hour
   closes; the watermark then lets Spark emit each hour once and drop its
@@ -30,7 +29,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll import schema as S
 from tillroll.operators.arrivals import latest_deliveries
-from tillroll.operators.metrics import sales_kpis
 from tillroll.plans.processing import apply_row_rules
 from tillroll.sources.tables import committed_numbers
 
@@ -125,17 +123,13 @@ def read_current_table(spark: SparkSession, root: str) -> DataFrame:
     return _merged(spark, root).where(F.col(_LIVE)).select(*STREAM_TABLE_COLUMNS)
 
 
-def _upsert_batch(root: str, kpi_root: str, compact_every: int):
+def _upsert_batch(root: str, compact_every: int):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # Overwriting this batch's own folder makes a replay after a stop idempotent.
         change_set(batch).write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
-        current = _merged(spark, root, upto=batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
-            current.write.mode("overwrite").parquet(f"{root}/base/upto={batch_id}")
-            current = spark.read.schema(_TABLE_SCHEMA).parquet(f"{root}/base/upto={batch_id}")
-        kpis = sales_kpis(current.where(F.col(_LIVE))).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        kpis.write.mode("overwrite").parquet(f"{kpi_root}/batch_id={batch_id}")
+            _merged(spark, root, upto=batch_id).write.mode("overwrite").parquet(f"{root}/base/upto={batch_id}")
 
     return run
 
@@ -153,24 +147,19 @@ def start_processed_table_stream(
 
     Each micro-batch writes only its own change set, so its cost follows
     the batch, not the table; every ``compact_every`` batches the changes
-    are folded into a base snapshot so reads stay bounded. KPIs of the
-    table after every batch go to ``<table_root>_kpis``. With
+    are folded into a base snapshot so reads stay bounded. Running KPIs of
+    the table are kept by :mod:`tillroll.streaming.live_kpis`. With
     ``available_now`` the query processes what is in the log and stops.
     """
     writer = (
         read_delivery_stream(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(_upsert_batch(table_root, f"{table_root}_kpis", compact_every))
+        .writeStream.foreachBatch(_upsert_batch(table_root, compact_every))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_kpi_history(spark: SparkSession, table_root: str) -> DataFrame:
-    """Sales KPIs recorded after each batch, with ``batch_id``."""
-    return spark.read.parquet(f"{table_root}_kpis")
-
-
 # --- hourly revenue ---------------------------------------------------------------------
 
 
