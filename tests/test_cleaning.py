@@ -136,7 +136,7 @@ def test_empty_input(spark):
     assert df.count() == 0
 
 
-def test_processing_job_profiles_input_while_writing(spark, odd_dir, caplog):
+def test_processing_job_logs_the_input_profile(spark, odd_dir, caplog):
     import logging
     import tempfile
 

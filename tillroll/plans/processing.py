@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schema as S
 from tillroll.operators.cleaning import (
@@ -88,18 +88,15 @@ def run_processing_job(
 ) -> DataFrame:
     """Profile ``source``, process it, write the processed table, profile the result.
 
-    The missing-value profile of the input is collected by the write job
-    itself (a Spark observation on the input), so the input is scanned
-    once. The table at ``output_path`` is replaced, so a rerun yields the
-    same table. Profiles are small aggregates and are logged; the written
-    table is returned, read back, so later steps start from storage rather
-    than replaying the cleaning lineage.
+    The missing-value profile of the input is one aggregation (a single
+    scan for all columns). The table at ``output_path`` is replaced, so a
+    rerun yields the same table. Profiles are small aggregates and are
+    logged; the written table is returned, read back, so later steps start
+    from storage rather than replaying the cleaning lineage.
     """
-    missing = Observation("missing_values")
-    observed = source.observe(missing, *missing_value_counts(source))
-    write_table(process_transactions(observed), output_path, fmt=fmt)
-    for column, count in missing.get.items():
+    for column, count in source.agg(*missing_value_counts(source)).first().asDict().items():
         log.info("missing %s: %d", column, count)
+    write_table(process_transactions(source), output_path, fmt=fmt)
     if fmt == "csv":
         processed = read_typed_csv(spark, output_path, S.PROCESSED_SCHEMA)
     else:
