@@ -71,3 +71,22 @@ def test_sql_view_binds_parameters(spark):
     hit = sql_view.query_transactions(spark, sql_view.TOP_CATEGORY_IN_CITY_QUERY, city="Port O'Danner")
     miss = sql_view.query_transactions(spark, sql_view.TOP_CATEGORY_IN_CITY_QUERY, city="x' OR '1'='1")
     assert hit.count() == 1 and miss.count() == 0
+
+
+def test_csv_line_numbers_across_file_splits(spark):
+    folder = _scratch()
+    header = "transaction_id,timestamp,customer_id,customer_name,city,customer_type,product_name,category,price,quantity,total_amount"
+    with open(os.path.join(folder, "big.csv"), "w") as f:
+        f.write(header + "\n")
+        for line in range(2, 5002):
+            f.write(f"L{line},2024-03-01 10:30:05,{line},n,c,B2C,p,k,1.0,1,1.0\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        splits = spark.read.option("header", "true").csv(folder).select("_metadata.file_block_start")
+        assert splits.distinct().count() > 1  # the file really is read in several splits
+        rows = landing.read_raw_csv(spark, folder).select("transaction_id", "line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(rows) == 5000
+    assert all(r["transaction_id"] == f"L{r['line_no']}" for r in rows)
