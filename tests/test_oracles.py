@@ -42,3 +42,20 @@ def test_job_matches_duckdb_statement(spark, job, sql, folder):
 
     data_dir = os.path.join(data_root(), folder)
     assert_same_rows(spark_result(job(spark, data_dir)), duckdb_result(data_dir, sql))
+
+
+ZONE_SENSITIVE = ("streaming_hourly_revenue", "monthly_revenue", "avg_sale_by_period", "customer_recency",
+                  "arrival_lateness_profile", "coerce_types", "anchor_time_of_day", "processed_csv_export")
+
+
+@pytest.mark.parametrize(
+    "job, sql", [c for c in CASES if c.id.split(".")[-1] in ZONE_SENSITIVE]
+)
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir, job, sql):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        actual = spark_result(job(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert_same_rows(actual, duckdb_result(small_dir, sql))

@@ -276,7 +276,12 @@ def open_hours_after(deliveries: DataFrame, last_emitted: datetime.datetime | No
         return hourly_revenue(deliveries)
     # Only sales after the last emitted hour can belong to an open hour; the predicate on
     # the raw timestamp reaches the Parquet scan, so older row groups are skipped.
-    first_open = last_emitted + datetime.timedelta(hours=1)
-    recent = deliveries.where(F.col("timestamp") >= F.lit(first_open))
-    return hourly_revenue(recent).where(F.col("window_start") > F.lit(last_emitted))
+    first_open = _ntz_literal(last_emitted + datetime.timedelta(hours=1))
+    recent = deliveries.where(F.col("timestamp") >= first_open)
+    return hourly_revenue(recent).where(F.col("window_start") > _ntz_literal(last_emitted))
+
+
+def _ntz_literal(value: datetime.datetime) -> Column:
+    """A zone-less timestamp literal: parsed from text, so no time zone is applied."""
+    return F.lit(value.isoformat(sep=" ")).cast(T.TimestampNTZType())
 
