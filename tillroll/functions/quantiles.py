@@ -33,24 +33,27 @@ def exact_lower_quantile(df: DataFrame, column: str, q: float, accuracy: int = B
 
     Returns a Python value (None when the column has no values). The sketch
     guarantees a rank error of at most ``n / accuracy``, so the band
-    ``[lo, hi]`` taken at ``q -+ 2 / accuracy`` contains the target rank;
-    if that ever fails, the whole column is ranked instead, so the answer is
-    always exact.
+    ``[lo, hi]`` taken at ``q -+ 2 / accuracy`` contains the target rank and
+    only that band is ranked exactly. Should a band miss, it is widened
+    fourfold and tried again; the answer is always exact.
     """
     x = F.col(column)
+
+    def band(delta: float):
+        return F.percentile_approx(x, [max(0.0, q - delta), min(1.0, q + delta)], accuracy).alias("band")
+
     delta = 2.0 / accuracy
-    stats = df.agg(
-        F.count(x).alias("n"),
-        F.percentile_approx(x, [max(0.0, q - delta), min(1.0, q + delta)], accuracy).alias("band"),
-    ).first()
+    stats = df.agg(F.count(x).alias("n"), band(delta)).first()
     n = stats["n"]
     if n == 0:
         return None
     k = max(1, math.ceil(q * n))
     lo, hi = stats["band"]
-    in_band = (x >= F.lit(lo)) & (x <= F.lit(hi))
-    counts = df.agg(F.count_if(x < F.lit(lo)).alias("below"), F.count_if(in_band).alias("inside")).first()
-    below, inside = counts["below"], counts["inside"]
-    if below < k <= below + inside:
-        return _percentile_disc(df.where(in_band), column, k - below, inside)
-    return _percentile_disc(df.where(x.isNotNull()), column, k, n)
+    while True:
+        in_band = (x >= F.lit(lo)) & (x <= F.lit(hi))
+        counts = df.agg(F.count_if(x < F.lit(lo)).alias("below"), F.count_if(in_band).alias("inside")).first()
+        below, inside = counts["below"], counts["inside"]
+        if below < k <= below + inside or delta >= 1.0:
+            return _percentile_disc(df.where(in_band), column, k - below, inside)
+        delta *= 4
+        lo, hi = df.agg(band(delta)).first()["band"]
