@@ -162,3 +162,15 @@ def test_live_kpis_follow_the_table_across_batches_and_restarts(spark, odd_dir):
     assert got["total_transactions"] == expected["total_transactions"]
     assert got["total_revenue"] == pytest.approx(expected["total_revenue"], rel=1e-12)
     assert got["avg_order_value"] == pytest.approx(expected["avg_order_value"], rel=1e-12)
+
+
+def test_stream_jobs_on_an_empty_log(spark):
+    from tillroll import schema as S
+    from tillroll.plans import streams
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    spark.createDataFrame([], S.ARRIVAL_SCHEMA).write.parquet(f"{folder}/txn_arrivals.parquet")
+    assert streams.streaming_transaction_etl(spark, folder).count() == 0
+    assert streams.streaming_hourly_revenue(spark, folder).count() == 0
+    kpis = streams.live_sales_kpis(spark, folder).collect()
+    assert [tuple(r) for r in kpis] == [(0.0, 0, 0, None)]
