@@ -25,6 +25,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# ASCII bytes other than letters and digits; bytes of longer characters count as letters.
+NOT_WORD = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -88,17 +90,17 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
-def word_hashes(part: TextSlice, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Per word of a slice: the row it is in, and its hash.
+def word_hashes(part: TextSlice, separators: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Per word of a slice: the row it is in, and its hash, with A-Z counted as a-z.
 
-    Words are runs of bytes other than space, tab, line feed, vertical tab,
-    form feed and carriage return; with ``lower``, A-Z count as a-z.
+    Words are runs of bytes other than ``separators``: by default space, tab,
+    line feed, vertical tab, form feed and carriage return.
     """
     if not len(part.data):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    data = _LOWER[part.data] if lower else part.data
+    data = _LOWER[part.data]
     inside = np.zeros(len(data) + 1, dtype=bool)
-    inside[:-1] = ~_IS_SPACE[data]
+    inside[:-1] = ~separators[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[part.offsets] = True
     before = np.zeros_like(inside)
