@@ -25,7 +25,7 @@ BUCKET_BITS = 20
 BUCKETS = 1 << BUCKET_BITS
 # Labelled documents that training reads at most: the one bounded step of the classifier.
 TRAINING_DOCUMENTS = 8_000
-PASSES = 3
+PASSES = 6
 
 
 @dataclass(frozen=True)
@@ -54,9 +54,9 @@ def hashed_features(part: TextSlice) -> list[np.ndarray]:
 def fit_ftrl(
     examples: list[np.ndarray],
     labels: list[int],
-    alpha: float = 0.1,
+    alpha: float = 2.0,
     beta: float = 1.0,
-    l1: float = 1.0,
+    l1: float = 8.0,
     l2: float = 0.1,
     passes: int = PASSES,
 ) -> SparseModel:
