@@ -106,13 +106,12 @@ def fit_positive_unlabelled(
     first, second = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
         good_p, good_u = 1 / (1 + np.exp(-(p @ w))), 1 / (1 + np.exp(-(u @ w)))
-        bad_risk = np.logaddexp(0, u @ w).mean() - prior * np.logaddexp(0, p @ w).mean()
-        bad_slope = u.T @ good_u / len(u) - prior * (p.T @ good_p) / len(p)
-        slope = prior * (p.T @ (good_p - 1)) / len(p) + bad_slope if bad_risk >= 0 else -bad_slope
-        slope = slope + l2 * np.append(w[:-1], 0)
+        slope = prior * (p.T @ (good_p - 1)) / len(p) + l2 * np.append(w[:-1], 0)
+        if np.logaddexp(0, u @ w).mean() > prior * np.logaddexp(0, p @ w).mean():
+            slope += u.T @ good_u / len(u) - prior * (p.T @ good_p) / len(p)
         first = 0.9 * first + 0.1 * slope
         second = 0.999 * second + 0.001 * slope**2
-        w -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+        w -= rate * (1 - step / (steps + 1)) * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     return QualityModel(cuts, w[:-1].astype(np.float64), float(w[-1]))
 
 
