@@ -107,12 +107,27 @@ def test_unseen_city_encodes_as_zeros(spark):
     assert vec[6 + 2:] == [0.0, 0.0, 0.0]
 
 
-def test_null_numeric_feature_is_an_error(spark):
+def test_fitting_without_any_measured_customer_is_an_error(spark):
     df = _planted_customers(spark).withColumn("recency_days", F.lit(None).cast("int"))
     with pytest.raises(Exception):
         features.prepare_churn_features(df).rows.count()
 
 
+def test_city_of_an_unmeasured_customer_has_a_slot(spark):
+    """A customer without a dated sale has no recency, but their city counts for the encoding."""
+    rows = _planted_customers(spark, n=60)
+    alone = rows.where("split = 'train'").limit(1).withColumn("city", F.lit("Faraway"))
+    rows = rows.union(alone.withColumn("recency_days", F.lit(None).cast(rows.schema["recency_days"].dataType)).select(rows.columns))
+    prepared = features.prepare_churn_features(rows)
+    cities = prepared.labels["city"]
+    assert "Faraway" in cities
+    size = len(features.CHURN_NUMERIC_FEATURES) + len(cities) + len(prepared.labels["customer_type"])
+    vectors = [r["features"] for r in prepared.rows.select("city", "features").collect() if r["city"] != "Faraway"]
+    assert {v.size for v in vectors} == {size}
+    unmeasured = prepared.rows.where("city = 'Faraway'").select("features", "scaled_features").collect()
+    assert [tuple(r) for r in unmeasured] == [(None, None)]
+
+
 def _three_groups(spark):
     """Made-up customers in three well-separated groups of purchase behaviour."""
     rng = random.Random(2)

@@ -48,8 +48,9 @@ def test_request_filters_reach_the_scan(spark, small_dir):
 
 def test_dedupe_combines_before_the_shuffle(spark, small_dir):
     df = cleaning.dedupe_transactions(read_table(spark, small_dir, "txn_feed"))
-    assert "partial_min" in _formatted(df)
-    assert _tree(df).count("Exchange") == 1
+    tree = _tree(df)
+    assert tree.count("Exchange") == 1
+    assert "WindowGroupLimit" in tree.split("Exchange")[1]  # below the shuffle
 
 
 def test_reports_prune_columns_after_processing(spark, small_dir):

@@ -87,13 +87,44 @@ def test_hourly_stream_emits_final_hours_like_the_batch(spark, odd_dir):
         | (F.abs(F.col("e.revenue") - F.col("b.revenue")) > 1e-6)
     )
     assert mismatched.isEmpty()
-    # Only the newest hours stay open: the watermark follows the hours of on-time sales.
-    open_hours = expected.join(emitted, "window_start", "left_anti").collect()
-    last_emitted = emitted.agg(F.max("window_start")).first()[0]
-    assert open_hours and all(r["window_start"] > last_emitted for r in open_hours)
+    still_open = deliveries.open_hours(spark, f"{root}/sink")
+    assert _same(
+        emitted.union(still_open).select("window_start", "transactions"), expected.select("window_start", "transactions")
+    )
     assert emitted.select("window_start").distinct().count() == emitted.count()
 
 
+def test_a_clock_that_runs_ahead_closes_no_hour_early(spark, odd_dir):
+    log = read_table(spark, odd_dir, "txn_arrivals")
+    first = log.where("transaction_id is not null and timestamp is not null").orderBy("delivery_id").first()["delivery_id"]
+    # Made up for this test: one early delivery is dated two days after it arrived.
+    ahead = F.when(F.col("delivery_id") == first, F.col("timestamp") + F.expr("INTERVAL 48 HOURS")).otherwise(F.col("timestamp"))
+    log = log.withColumn("timestamp", ahead)
+    folder, root = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    log.repartitionByRange(6, "delivery_id").sortWithinPartitions("delivery_id").write.parquet(f"{folder}/log")
+    for size in (1, 6):
+        sink = f"{root}/sink-{size}"
+        deliveries.start_hourly_revenue_stream(
+            spark, f"{folder}/log", sink, f"{root}/c-{size}", max_files_per_trigger=size
+        ).awaitTermination()
+        found = deliveries.read_hourly_revenue(spark, sink).union(deliveries.open_hours(spark, sink))
+        expected = deliveries.hourly_revenue(log)
+        assert _same(found.select("window_start", "transactions"), expected.select("window_start", "transactions"))
+
+
+def test_unfinished_batches_are_not_read(spark, odd_dir):
+    source, log, _ = _log_as_files(spark, odd_dir, 2)
+    root = tempfile.mkdtemp(prefix="run-")
+    deliveries.start_processed_table_stream(spark, source, f"{root}/t", f"{root}/c").awaitTermination()
+    before = deliveries.read_current_table(spark, f"{root}/t").count()
+    # Made up for this test: a batch folder without the marker that it is complete.
+    late = log.limit(5).withColumn("transaction_id", F.concat(F.lit("new"), F.col("delivery_id")))
+    deliveries.change_set(late).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{root}/t/changes/batch_id=99"
+    )
+    assert deliveries.read_current_table(spark, f"{root}/t").count() == before
+
+
 def test_compaction_keeps_the_table(spark, odd_dir):
     source, log, _ = _log_as_files(spark, odd_dir, 5)
     root = tempfile.mkdtemp(prefix="run-")

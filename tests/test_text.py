@@ -122,3 +122,9 @@ def test_missing_value_profile_rules(spark):
     out = {r["column_name"]: r["missing"] for r in profiling.missing_value_profile(frame(spark, rows)).collect()}
     assert out["city"] == 2 and out["price"] == 1 and out["timestamp"] == 1 and out["quantity"] == 0
     assert len(out) == 11
+
+
+def test_a_line_break_at_the_end_is_not_part_of_a_value(spark):
+    rows = spark.createDataFrame([("2024-01-01 10:00:00\n",), ("2024-01-01 10:00:00",)], "v string")
+    parsed = rows.select(text.parse_timestamp_text(F.col("v")).isNull().alias("rejected")).collect()
+    assert [r["rejected"] for r in parsed] == [True, False]

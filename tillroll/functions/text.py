@@ -14,12 +14,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Patterns end in \z: unlike $, it doesn't accept a line break at the end of the text.
 # A full timestamp: date, ' ' or 'T', time, and an optional fraction of 1-6 digits.
-TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 # A time of day alone, HH:mm:ss with the hour from 00 to 23.
-TIME_OF_DAY_PATTERN = r"^([01]\d|2[0-3]):\d{2}:\d{2}$"
+TIME_OF_DAY_PATTERN = r"^([01]\d|2[0-3]):\d{2}:\d{2}\z"
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_TEXT_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_TEXT_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # Leading or trailing ASCII white space (Java's \s: space, tab, line breaks, form feed).
 EDGE_WHITE_SPACE_PATTERN = r"^\s+|\s+$"
 

@@ -128,27 +128,22 @@ def category_encoding_stages(categorical: Sequence[str] = CHURN_CATEGORICAL_FEAT
     return stages
 
 
-def churn_feature_pipeline(
+def assembling_stages(
     numeric: Sequence[str] = CHURN_NUMERIC_FEATURES,
     categorical: Sequence[str] = CHURN_CATEGORICAL_FEATURES,
-) -> Pipeline:
-    """Encode categories, assemble them after the numeric columns, scale without centring.
+) -> list:
+    """Assemble the numeric columns and the encoded categories, then scale without centring.
 
     A NULL or NaN numeric input is an error, not a silent default.
     """
-    categorical = list(categorical)
-    stages = category_encoding_stages(categorical)
-    stages.append(
+    return [
         VectorAssembler(
             inputCols=list(numeric) + [_onehot(c) for c in categorical],
             outputCol="features",
             handleInvalid="error",
-        )
-    )
-    stages.append(
-        StandardScaler(inputCol="features", outputCol="scaled_features", withMean=False, withStd=True)
-    )
-    return Pipeline(stages=stages)
+        ),
+        StandardScaler(inputCol="features", outputCol="scaled_features", withMean=False, withStd=True),
+    ]
 
 
 def _training_rows(labelled: DataFrame) -> DataFrame:
@@ -171,17 +166,22 @@ def prepare_churn_features(
     numeric: Sequence[str] = CHURN_NUMERIC_FEATURES,
     categorical: Sequence[str] = CHURN_CATEGORICAL_FEATURES,
 ) -> ChurnFeatures:
-    """Fit the churn feature pipeline on ``split == 'train'`` rows and apply it to all rows.
+    """Fit the churn feature preparation on ``split == 'train'`` rows and apply it to all rows.
+
+    Categories are learned from all training rows, so vectors have a slot
+    for each of them; scales are learned from rows with all measures.
 
     A row with a missing numeric measure (a customer row whose sales carry
     no timestamp has no recency) is never given a made-up value: it keeps
     its category encoding, but ``features`` and ``scaled_features`` are
-    NULL, it takes no part in fitting, and models leave it unscored. The
+    NULL, it takes no part in scaling, and models leave it unscored. The
     assembler itself still rejects NULL and NaN, so nothing slips through.
     """
     ok = measured(numeric)
-    model = churn_feature_pipeline(numeric, categorical).fit(_training_rows(labelled).where(ok))
-    encoding = PipelineModel(stages=model.stages[: -2])
+    train = _training_rows(labelled)
+    encoding = Pipeline(stages=category_encoding_stages(categorical)).fit(train)
+    assembling = Pipeline(stages=assembling_stages(numeric, categorical)).fit(encoding.transform(train.where(ok)))
+    model = PipelineModel(stages=encoding.stages + assembling.stages)
     unmeasured = (
         encoding.transform(labelled.where(~ok))
         .withColumn("features", F.lit(None).cast(VectorUDT()))
