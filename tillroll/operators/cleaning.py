@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import schema as S
@@ -66,17 +66,16 @@ def survivor_struct(df: DataFrame, key: str, order_by: Sequence[str] | None = No
 def dedupe_transactions(
     df: DataFrame, key: str = "transaction_id", order_by: Sequence[str] | None = None
 ) -> DataFrame:
-    """Keep one row per ``key``: the earliest timestamp, then the smallest other columns.
+    """Keep one row per ``key``: the earliest timestamp, then the smallest other columns, NULLs last.
 
-    All NULL keys form one group. The survivor is chosen with ``min`` over a
-    struct rather than a window: the aggregation combines partially on the
-    map side, so a hot key (or the NULL group) reaches the reducer as one
-    row per map task instead of all of its rows. The result does not depend
-    on row order or partitioning, and applying it twice changes nothing.
+    All NULL keys form one group. Spark limits each task to the first row of
+    every key before the shuffle, so a hot key (or the NULL group) reaches
+    the reducer as one row per task. The result does not depend on row order
+    or partitioning, and applying it twice changes nothing.
     """
-    s = survivor_struct(df, key, order_by)
-    picked = df.groupBy(key).agg(F.min(s).alias("_survivor"))
-    return picked.select(*[F.col(key) if c == key else F.col(f"_survivor.{c}") for c in df.columns])
+    order = [F.col(c).asc_nulls_last() for c in _survivor_order(df, key, order_by)]
+    first = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return df.withColumn("_place", first).where("_place = 1").drop("_place")
 
 
 def clamp_negatives(df: DataFrame, columns: Sequence[str] = S.MEASURE_COLUMNS) -> DataFrame:
