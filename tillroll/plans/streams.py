@@ -9,10 +9,9 @@ below ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.plans.processing import processed_sql
-from tillroll.sources.tables import new_work_path, read_table, stream_path
+from tillroll.sources.tables import new_work_path, stream_path
 from tillroll.streaming import deliveries, live_kpis
 
 
@@ -68,18 +67,14 @@ FROM s"""
 def streaming_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and transactions per event-time hour from the delivery stream.
 
-    Hours the stream has finalised come from its sink; the newest hours,
-    still open when the log ends, are completed from the log with the same
-    rules.
+    The newest hours are still open when the log ends; what they have so far
+    comes from the deliveries that the stream keeps for them.
     """
     root = new_work_path(spark, "stream-hourly")
     source = stream_path(data_dir, "txn_arrivals")
     query = deliveries.start_hourly_revenue_stream(spark, source, f"{root}/sink", f"{root}/checkpoint")
     query.awaitTermination()
-    emitted = deliveries.read_hourly_revenue(spark, f"{root}/sink")
-    last = emitted.agg(F.max("window_start").alias("w")).first()["w"]
-    rest = deliveries.open_hours_after(read_table(spark, data_dir, "txn_arrivals"), last)
-    return emitted.unionByName(rest)
+    return deliveries.read_hourly_revenue(spark, f"{root}/sink").unionByName(deliveries.open_hours(spark, f"{root}/sink"))
 
 
 STREAMING_HOURLY_REVENUE_SQL = f"""

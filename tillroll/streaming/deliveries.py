@@ -12,10 +12,9 @@ a checkpoint, so a stopped job resumes after its last committed batch:
   every delivery is applied exactly once.
 * :func:`start_hourly_revenue_stream` reports revenue per event-time hour.
   A delivery counts only if it arrives within two hours after its hour
-  closes; the watermark then lets Spark emit each hour once and drop its
-  state. Duplicates within an hour are resolved by a first aggregation
-  (latest on-time delivery per hour and id), chained in append mode into
-  the per-hour aggregation.
+  closes. Each micro-batch adds its deliveries to the hours that are still
+  open and reports the hours whose deadline the log's arrival time has
+  passed, so a shop clock that runs ahead closes nothing early.
 """
 
 from __future__ import annotations
@@ -34,8 +33,6 @@ from tillroll.sources.tables import committed_numbers
 
 # A delivery counts for its hour if it arrives before the hour's start plus this much.
 HOUR_DEADLINE = "3 hours"
-# How far a shop clock may run ahead of the arrival clock; widens the watermark delay.
-CLOCK_SKEW_ALLOWANCE = "1 hour"
 
 STREAM_TABLE_COLUMNS = S.PROCESSED_COLUMNS + ("arrived_at",)
 
@@ -69,7 +66,6 @@ _TABLE_SCHEMA = T.StructType(
         T.StructField(_LIVE, T.BooleanType()),
     ]
 )
-_CHANGE_SCHEMA = T.StructType(_TABLE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 
 
 def change_set(batch: DataFrame) -> DataFrame:
@@ -104,12 +100,9 @@ def _merged(spark: SparkSession, root: str, upto: int | None = None) -> DataFram
     if bases:
         after = bases[-1]
         parts.append(spark.read.schema(_TABLE_SCHEMA).parquet(f"{root}/base/upto={after}"))
-    if committed_numbers(spark, f"{root}/changes", "batch_id"):
-        changes = spark.read.schema(_CHANGE_SCHEMA).parquet(f"{root}/changes")
-        changes = changes.where(F.col("batch_id") > after)
-        if upto is not None:
-            changes = changes.where(F.col("batch_id") <= upto)
-        parts.append(changes.drop("batch_id"))
+    batches = [n for n in committed_numbers(spark, f"{root}/changes", "batch_id") if after < n and (upto is None or n <= upto)]
+    if batches:  # by name: a folder that is still being written has no success marker
+        parts.append(spark.read.schema(_TABLE_SCHEMA).parquet(*(f"{root}/changes/batch_id={n}" for n in batches)))
     if not parts:
         return spark.createDataFrame([], _TABLE_SCHEMA)
     rows = parts[0]
@@ -187,19 +180,64 @@ def _revenue_per_window(kept: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+_OPEN_COLUMNS = [c for c in S.TRANSACTION_COLUMNS if c != "transaction_id"]
+
+
+def _latest_per_hour(on_time: DataFrame) -> DataFrame:
+    """Per hour and transaction id, the delivery with the highest ``delivery_id``."""
+    latest = F.max(F.struct("delivery_id", *_OPEN_COLUMNS)).alias("_l")
+    return on_time.groupBy("window_start", "transaction_id").agg(latest).select(
+        "window_start", "transaction_id", *[F.col(f"_l.{c}").alias(c) for c in ("delivery_id", *_OPEN_COLUMNS)]
+    )
+
+
+def _revenue(latest: DataFrame) -> DataFrame:
+    kept = _revenue_per_window(apply_row_rules(latest), ["window_start"])
+    return kept.select("window_start", "transactions", "revenue")
+
+
 def hourly_revenue(deliveries: DataFrame) -> DataFrame:
-    """Batch form: revenue and count per hour of the latest on-time delivery of each id.
+    """Batch form: revenue and count per hour of the latest on-time delivery of each id in that hour.
 
     The defining semantics of the stream, over a complete log.
     """
-    latest = latest_deliveries(_on_time(deliveries), extra=("window_start",))
-    kept = apply_row_rules(latest)
-    return _revenue_per_window(kept, ["window_start"]).select("window_start", "transactions", "revenue")
+    return _revenue(_latest_per_hour(_on_time(deliveries)))
 
 
-def _interval_seconds(text: str) -> int:
-    amount, unit = text.split()
-    return int(amount) * {"hour": 3600, "hours": 3600, "minute": 60, "minutes": 60}[unit]
+def _close_hours(root: str):
+    """Process one batch: add its on-time deliveries to the open hours, and report those that are over.
+
+    An hour is over when the log has arrived at its deadline, whatever the
+    clocks of the shops say. Deliveries of open hours are kept in one folder
+    per batch, made from the folder before it, so a replayed batch gives the
+    same result. Folders that no replay can need are removed if this run made them.
+    """
+    made: list[int] = []
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        clock = batch.agg(F.max("arrived_at")).first()[0]
+        rows = _on_time(batch).select("window_start", "transaction_id", "delivery_id", *_OPEN_COLUMNS)
+        earlier = [n for n in committed_numbers(spark, f"{root}/open", "batch_id") if n < batch_id]
+        if earlier:
+            rows = rows.unionByName(_open_deliveries(spark, root, earlier[-1]))
+        over = F.lit(False)
+        if clock is not None:
+            over = F.col("window_start") + F.expr(f"INTERVAL {HOUR_DEADLINE}") <= _ntz_literal(clock)
+        state = f"{root}/open/batch_id={batch_id}"
+        _latest_per_hour(rows).withColumn("over", over).write.mode("overwrite").parquet(state)
+        closed = spark.read.parquet(state).where("over").drop("over")
+        _revenue(closed).write.mode("overwrite").parquet(f"{root}/hours/batch_id={batch_id}")
+        made.append(batch_id)
+        while len(made) > 2:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/open/batch_id={made.pop(0)}")
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    return run
+
+
+def _open_deliveries(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    return spark.read.parquet(f"{root}/open/batch_id={batch_id}").where("not over").drop("over")
 
 
 def start_hourly_revenue_stream(
@@ -210,78 +248,39 @@ def start_hourly_revenue_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Emit ``window_start, transactions, revenue`` per hour to Parquet at ``sink`` once final.
-
-    The watermark follows the deadlines of on-time deliveries, held back by
-    the deadline and the clock-skew allowance, so it never passes the
-    arrival time of a delivery still to come (arrivals are in log order).
-    An hour is emitted once the watermark passes its deadline, and its
-    state is then dropped; the newest hours wait for newer sales. The file
-    sink commits each batch exactly once.
+    """Report ``window_start, transactions, revenue`` per hour below ``sink``, each hour once it is final.
+
+    The log must be in order of arrival. Read the result with
+    :func:`read_hourly_revenue`, and hours that aren't over yet with :func:`open_hours`.
     """
-    delay = _interval_seconds(HOUR_DEADLINE) + _interval_seconds(CLOCK_SKEW_ALLOWANCE)
-    ts = F.col("timestamp")
-    # Watermarks need a zoned timestamp; the deadline is rebuilt from its fields in UTC,
-    # so the event clock is the same whatever the session time zone.
-    event_deadline = F.make_timestamp(
-        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0), F.lit("UTC")
-    ) + F.expr(f"INTERVAL {HOUR_DEADLINE}")
-    on_time = (
-        _on_time(read_delivery_stream(spark, source, max_files_per_trigger))
-        .withColumn("_event_deadline", event_deadline)
-        .withWatermark("_event_deadline", f"{delay} seconds")
-    )
-    carried = [c for c in S.TRANSACTION_COLUMNS if c != "transaction_id"]
-    latest = (
-        on_time.groupBy("_event_deadline", "window_start", "transaction_id")
-        .agg(F.max(F.struct("delivery_id", *carried)).alias("_l"))
-        .select(
-            "_event_deadline", "window_start", "transaction_id", *[F.col(f"_l.{c}").alias(c) for c in carried]
-        )
-    )
-    per_hour = _revenue_per_window(apply_row_rules(latest), ["_event_deadline", "window_start"]).select(
-        "window_start", "transactions", "revenue"
-    )
     writer = (
-        per_hour.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", sink)
+        read_delivery_stream(spark, source, max_files_per_trigger)
+        .writeStream.foreachBatch(_close_hours(sink))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_hourly_revenue(spark: SparkSession, sink: str) -> DataFrame:
-    """Hours emitted so far by :func:`start_hourly_revenue_stream`."""
-    schema = T.StructType(
-        [
-            T.StructField("window_start", T.TimestampNTZType()),
-            T.StructField("transactions", T.LongType()),
-            T.StructField("revenue", T.DoubleType()),
-        ]
-    )
-    return spark.read.schema(schema).parquet(sink)
+_HOURS = "window_start timestamp_ntz, transactions long, revenue double"
+
 
+def read_hourly_revenue(spark: SparkSession, sink: str) -> DataFrame:
+    """Hours reported as final so far by :func:`start_hourly_revenue_stream`."""
+    batches = committed_numbers(spark, f"{sink}/hours", "batch_id")
+    if not batches:
+        return spark.createDataFrame([], _HOURS)
+    return spark.read.schema(_HOURS).parquet(*(f"{sink}/hours/batch_id={n}" for n in batches))
 
-def open_hours_after(deliveries: DataFrame, last_emitted: datetime.datetime | None) -> DataFrame:
-    """Batch answer for the hours a finished stream has not emitted yet.
 
-    At the end of a finite log the newest hours are still open (the
-    watermark, which follows the hours of on-time sales, has not passed
-    their deadline); this computes them from the same rules so the final
-    report covers the whole log.
-    """
-    if last_emitted is None:
-        return hourly_revenue(deliveries)
-    # Only sales after the last emitted hour can belong to an open hour; the predicate on
-    # the raw timestamp reaches the Parquet scan, so older row groups are skipped.
-    first_open = _ntz_literal(last_emitted + datetime.timedelta(hours=1))
-    recent = deliveries.where(F.col("timestamp") >= first_open)
-    return hourly_revenue(recent).where(F.col("window_start") > _ntz_literal(last_emitted))
+def open_hours(spark: SparkSession, sink: str) -> DataFrame:
+    """Revenue so far of the hours whose deadline the log hasn't reached."""
+    batches = committed_numbers(spark, f"{sink}/open", "batch_id")
+    if not batches:
+        return spark.createDataFrame([], _HOURS)
+    return _revenue(_open_deliveries(spark, sink, batches[-1]))
 
 
 def _ntz_literal(value: datetime.datetime) -> Column:
     """A zone-less timestamp literal: parsed from text, so no time zone is applied."""
     return F.lit(value.isoformat(sep=" ")).cast(T.TimestampNTZType())
-
