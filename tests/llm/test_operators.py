@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, decontamination, fingerprints, pseudonyms, quality, repeats, shingle_join, token_totals, toxicity, warc
+from tillroll.llm import bpe, decontamination, fingerprints, graph, pseudonyms, quality, repeats, shingle_join, token_totals, toxicity, warc
 from tillroll.sources.tables import read_table
 
 
@@ -50,6 +50,25 @@ def test_similar_groups_in_several_blocks(spark, monkeypatch):
     assert found == _groups(texts, 3, 80)
 
 
+def test_rows_keep_their_figures_whether_keys_are_frequent_or_not(spark, monkeypatch):
+    rows = spark.createDataFrame([(k % 3 * (k % 2), k) for k in range(30)], "key int, row int")
+    figures = rows.groupBy("key").agg(F.count("*").alias("times"), F.max("row").alias("last")).where("key != 2")
+    expected = sorted(rows.join(figures, "key").collect())
+    for frequent in (1, 2, 1_000):  # no key, one key, all keys
+        monkeypatch.setattr(graph, "FREQUENT", frequent)
+        found = graph.with_figures(rows, figures, ["key"], "times", 30)
+        assert found.columns == ["key", "row", "times", "last"] and sorted(found.collect()) == expected
+
+
+@pytest.mark.parametrize("frequent", [1, 10, 1_000])
+def test_components_of_stars_and_chains(spark, monkeypatch, frequent):
+    monkeypatch.setattr(graph, "FREQUENT", frequent)
+    links = [(0, k) for k in range(10, 40)] + [(99, k) for k in range(50, 80)] + [(k, k + 1) for k in range(100, 120)]
+    found = {tuple(r) for r in graph.components(spark.createDataFrame(links, "a long, b long")).collect()}
+    groups = [[0, *range(10, 40)], [*range(50, 80), 99], range(100, 121)]
+    assert found == {(node, min(group)) for group in groups for node in group}
+
+
 def test_repeats_equal_brute_force(odd_docs, odd_texts, monkeypatch):
     data = {i: (t or "").encode() for i, t in odd_texts.items()}
     seen: dict[bytes, int] = {}

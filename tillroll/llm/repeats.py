@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.graph import written
+from tillroll.llm.graph import with_figures, written
 from tillroll.llm.textbytes import mix, prefix_sums, range_hashes, text_slices
 from tillroll.sources.tables import read_table
 
@@ -196,7 +196,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "low")).alias("first")
     )
     several = regions.groupBy("anchor").agg(F.count("*").alias("regions"), F.sum("copies").alias("places")).where("places > 1")
-    shared = written(found.join(several.drop("places"), "anchor").join(regions, ["anchor", "region"]), "shared-anchors")
+    n = found.count()
+    regions = with_figures(regions, several.drop("places"), ["anchor"], "regions", n)
+    shared = written(with_figures(found, regions, ["anchor", "region"], "copies", n), "shared-anchors")
     equal = shared.where("copies > 1").select("doc_id", "low", "high")
     # Of equal regions one stands for all, so that others can be compared with it.
     wanted = shared.where("regions > 1 and (copies = 1 or first = struct(doc_id, low))").withColumn("many", F.col("regions") > GROUP)
@@ -208,7 +210,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     sorted_regions = cut.where("around is not null").repartition("key").sortWithinPartitions("key")
     listed = cut.where("around is null").select("key", "doc_id", "low", "high")
     repeated = listed.groupBy("key").agg(F.count("*").alias("times")).where("times > 1")
-    return equal.union(sorted_regions.mapInArrow(_reached, _SPAN)).union(listed.join(repeated, "key").select("doc_id", "low", "high"))
+    counted = with_figures(listed, repeated, ["key"], "times", listed.count()).select("doc_id", "low", "high")
+    return equal.union(sorted_regions.mapInArrow(_reached, _SPAN)).union(counted)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

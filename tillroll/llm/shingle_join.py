@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.graph import components, written
+from tillroll.llm.graph import components, with_figures, written
 from tillroll.llm.textbytes import TextSlice, mix, shingle_sets, text_slices
 from tillroll.sources.tables import read_table
 
@@ -186,18 +186,23 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         docs.mapInArrow(_signed(words, percent), "doc_id long, n_shingles long, set_hash long, keys array<long>"),
         "shingle-sets",
     )
-    keyed = signed.where("set_hash is not null").select("set_hash", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("set_hash").alias("hub"), F.max("set_hash").alias("top")).where("hub < top")
+    n = signed.count()
+    filled = signed.where("set_hash is not null")
+    keyed = filled.select("set_hash", F.explode("keys").alias("key"))
+    hubs = (F.min("set_hash").alias("hub"), F.max("set_hash").alias("top"), F.count("*").alias("sets"))
+    shared = keyed.groupBy("key").agg(*hubs).where("hub < top")
+    partners = with_figures(keyed, shared, ["key"], "sets", n * key_plan(percent)[0])
     possible = components(
-        keyed.join(shared, "key").where("set_hash != hub").select(F.col("set_hash").alias("a"), F.col("hub").alias("b")),
-        "possible-partners",
+        partners.where("set_hash != hub").select(F.col("set_hash").alias("a"), F.col("hub").alias("b")), "possible-partners"
     )
-    first = signed.where("set_hash is not null").groupBy("set_hash").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")
+    first = filled.groupBy("set_hash").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.count("*").alias("copies")
     )
-    members = first.join(possible.withColumnRenamed("node", "set_hash"), "set_hash")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    members = members.join(blocks, "component").withColumn("block", F.expr("pmod(xxhash64(set_hash), blocks)"))
+    members = first.drop("copies").join(possible.withColumnRenamed("node", "set_hash"), "set_hash")
+    blocks = members.groupBy("component").agg(
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"), F.count("*").alias("sets")
+    )
+    members = with_figures(members, blocks, ["component"], "sets", n).withColumn("block", F.expr("pmod(xxhash64(set_hash), blocks)"))
     cells = (
         docs.join(members, "doc_id")
         .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
@@ -214,10 +219,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         _search(words, percent), "a long, b long"
     )
     connected = components(links, "similar-documents").withColumnRenamed("node", "first_id")
-    named = first.select("set_hash", F.col("doc_id").alias("first_id")).join(connected, "first_id", "left")
-    return signed.join(named, "set_hash", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id")
-    )
+    named = first.select("set_hash", "copies", F.col("doc_id").alias("first_id")).join(connected, "first_id", "left")
+    named = named.select("set_hash", "copies", F.coalesce("component", "first_id").alias("component_id"))
+    columns = ["doc_id", "n_shingles", "component_id"]
+    alone = signed.where("set_hash is null").withColumn("component_id", F.col("doc_id"))
+    return with_figures(filled, named, ["set_hash"], "copies", n).select(columns).union(alone.select(columns))
 
 
 def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
