@@ -33,12 +33,13 @@ def with_figures(rows: DataFrame, figures: DataFrame, keys: list[str], held_by:
     return rows.join(frequent, keys).unionByName(rest.join(figures.where(~is_frequent), keys))
 
 
-def _towards_minimum(links: DataFrame, n: int) -> DataFrame:
+def _towards_minimum(links: DataFrame, n: int, label: str) -> DataFrame:
     """Link every node's larger neighbours, then its smaller ones, to its least neighbour, for ``n`` links."""
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count("*").alias("links"))
     larger = with_figures(both.where("b > a"), least, ["a"], "links", 2 * n)
-    larger = larger.select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    # Written, since the next step reads it several times over.
+    larger = written(larger.select(F.col("b").alias("a"), F.col("least").alias("b")).distinct(), label)
     least = larger.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("links"))
     joined = with_figures(larger, least, ["a"], "links", 2 * n)
     return (
@@ -65,7 +66,7 @@ def components(links: DataFrame, label: str = "components") -> DataFrame:
     links = written(links, label)
     seen = links.agg(*mark).first()
     while seen[0]:
-        links = written(_towards_minimum(links, seen[0]), label)
+        links = written(_towards_minimum(links, seen[0], label), label)
         now = links.agg(*mark).first()
         if now == seen:
             break

@@ -198,7 +198,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     first = filled.groupBy("set_hash").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.count("*").alias("copies")
     )
-    members = first.drop("copies").join(possible.withColumnRenamed("node", "set_hash"), "set_hash")
+    members = written(first.drop("copies").join(possible.withColumnRenamed("node", "set_hash"), "set_hash"), "members")
     blocks = members.groupBy("component").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"), F.count("*").alias("sets")
     )
