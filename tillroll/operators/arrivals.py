@@ -101,3 +101,32 @@ def arrival_lateness_profile(arrivals: DataFrame) -> DataFrame:
         "max_lateness_seconds",
         (F.col("_with_id") - F.coalesce(F.col("_firsts"), F.lit(0))).alias("repeated_deliveries"),
     )
+
+
+def restated_revenue(reported: DataFrame, restated: DataFrame) -> DataFrame:
+    """Revenue per month in two versions of the processed table, and the transactions that differ.
+
+    A transaction that moved to another month counts as removed from the one
+    and added to the other. Both versions are stacked and grouped, so months
+    and ids that are NULL need no join.
+    """
+
+    def sales(df: DataFrame, is_new: bool) -> DataFrame:
+        amount, none = F.col("total_amount"), F.lit(None).cast("double")
+        return df.select(
+            "transaction_id",
+            F.date_format("timestamp", "yyyy-MM").alias("month"),
+            (none if is_new else amount).alias("old"),
+            (amount if is_new else none).alias("new"),
+        )
+
+    by_sale = sales(reported, False).union(sales(restated, True)).groupBy("transaction_id", "month").agg(
+        F.sum("old").alias("old"), F.sum("new").alias("new")
+    )
+    return by_sale.groupBy("month").agg(
+        F.coalesce(F.sum("old"), F.lit(0.0)).alias("reported_revenue"),
+        F.coalesce(F.sum("new"), F.lit(0.0)).alias("restated_revenue"),
+        F.count_if(F.col("old").isNull()).alias("added"),
+        F.count_if(F.col("new").isNull()).alias("removed"),
+        F.count_if(F.col("old") != F.col("new")).alias("changed"),
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.quantiles import exact_lower_quantile
@@ -140,3 +140,30 @@ def labelled_customers(
     """Activity, recency from the end of the data, churn label and split, for every customer row."""
     recency = customer_recency(customer_activity(processed), latest_date(processed))
     return train_test_split(churn_labels(recency, inactive_days, min_transactions))
+
+
+def cohort_retention(df: DataFrame) -> DataFrame:
+    """Customers by month of first purchase: how many buy again in each later month, and for how much.
+
+    Sales without a timestamp are left out. They are first summed per customer
+    and month, so the windows see a row per month of a customer, not per sale.
+    """
+    month = F.trunc(F.col("timestamp").cast("date"), "month")
+    active = df.where(F.col("timestamp").isNotNull()).groupBy("customer_id", month.alias("_month")).agg(
+        F.sum("total_amount").alias("_revenue")
+    )
+    cohort = F.min("_month").over(Window.partitionBy("customer_id"))
+    by_month = (
+        active.withColumn("_cohort", cohort)
+        .groupBy("_cohort", F.round(F.months_between("_month", "_cohort")).cast("int").alias("months_since"))
+        .agg(F.count("*").alias("active_customers"), F.sum("_revenue").alias("revenue"))
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("_cohort"))
+    return by_month.withColumn("cohort_size", size).select(
+        F.date_format("_cohort", "yyyy-MM").alias("cohort_month"),
+        "months_since",
+        "cohort_size",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+        "revenue",
+    )

@@ -30,16 +30,21 @@ def upsert_job(spark: SparkSession, table_root: str, log: DataFrame) -> int:
     return write_next_version(merged, table_root, previous)
 
 
+def _upserted_versions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The export's processed table, and the next version with the delivery log merged in."""
+    root = new_work_path(spark, "processed-versions")
+    write_next_version(processed_transactions(spark, data_dir), root, None)
+    version = upsert_job(spark, root, read_table(spark, data_dir, "txn_arrivals"))
+    return tuple(read_version(spark, root, v, S.PROCESSED_SCHEMA) for v in (0, version))
+
+
 def arrivals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed table of the export after the delivery log is merged in by transaction id.
 
     The export's processed table is written as version 0, the upsert job
     writes version 1, and that version is returned.
     """
-    root = new_work_path(spark, "processed-versions")
-    write_next_version(processed_transactions(spark, data_dir), root, None)
-    version = upsert_job(spark, root, read_table(spark, data_dir, "txn_arrivals"))
-    return read_version(spark, root, version, S.PROCESSED_SCHEMA)
+    return _upserted_versions(spark, data_dir)[1]
 
 
 _LATEST_SQL = """
@@ -57,6 +62,23 @@ ARRIVALS_UPSERT_SQL = processed_sql(
 )
 
 
+def restated_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the delivery log changes the revenue reported per month, and through how many transactions."""
+    return arrivals.restated_revenue(*_upserted_versions(spark, data_dir))
+
+
+RESTATED_MONTHLY_REVENUE_SQL = f"""
+WITH old AS (SELECT transaction_id, strftime(timestamp, '%Y-%m') AS month, total_amount FROM ({processed_sql('txn_feed')}) t),
+new AS (SELECT transaction_id, strftime(timestamp, '%Y-%m') AS month, total_amount FROM ({ARRIVALS_UPSERT_SQL}) t)
+SELECT coalesce(old.month, new.month) AS month,
+       coalesce(sum(old.total_amount), 0) AS reported_revenue, coalesce(sum(new.total_amount), 0) AS restated_revenue,
+       count(*) FILTER (WHERE old.transaction_id IS NULL) AS added,
+       count(*) FILTER (WHERE new.transaction_id IS NULL) AS removed,
+       count(*) FILTER (WHERE old.total_amount <> new.total_amount) AS changed
+FROM old FULL JOIN new ON old.transaction_id = new.transaction_id AND coalesce(old.month, '') = coalesce(new.month, '')
+GROUP BY 1"""
+
+
 def arrival_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival slot: deliveries, late deliveries, worst lateness and re-deliveries."""
     return arrivals.arrival_lateness_profile(read_table(spark, data_dir, "txn_arrivals"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import enrichment, metrics, reports
+from tillroll.operators import customers, enrichment, metrics, reports
 from tillroll.plans.processing import processed_sql, processed_transactions
 
 # Dashboard defaults: the city of the area view, and the slice of the demographics view.
@@ -270,3 +270,21 @@ CALENDAR_PARTS_SQL = _with_processed(
     """SELECT *, CAST(timestamp AS DATE) AS date, CAST(hour(timestamp) AS INTEGER) AS hour,
        CAST(month(timestamp) AS INTEGER) AS month, dayname(timestamp) AS day_of_week FROM p"""
 )
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of first purchase and months since: customers still buying, and their spend."""
+    return customers.cohort_retention(processed_transactions(spark, data_dir))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = _with_processed(
+    """, s AS (
+  SELECT customer_id, total_amount, date_trunc('month', timestamp) AS m,
+         min(date_trunc('month', timestamp)) OVER (PARTITION BY customer_id) AS c
+  FROM p WHERE timestamp IS NOT NULL),
+sizes AS (SELECT c, count(DISTINCT customer_id) AS cohort_size FROM s GROUP BY c)
+SELECT strftime(c, '%Y-%m') AS cohort_month, CAST(date_diff('month', c, m) AS INTEGER) AS months_since,
+       cohort_size, count(DISTINCT customer_id) AS active_customers,
+       count(DISTINCT customer_id) / cohort_size AS retention, sum(total_amount) AS revenue
+FROM s JOIN sizes USING (c) GROUP BY c, m, cohort_size"""
+)
