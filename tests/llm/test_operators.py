@@ -37,6 +37,19 @@ def test_similar_groups_equal_brute_force(odd_docs, odd_texts, words, percent):
     assert found == _groups(odd_texts, words, percent)
 
 
+@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
+def test_near_copies_of_slightly_different_length(spark, words, percent):
+    texts = {}
+    for n in range(120, 141):  # pairs of n and n + 1 shingles, and of n and n + 9
+        for more in (1, 9):
+            text = [f"w{n}-{more}-{k}" for k in range(n + more + words - 1)]
+            texts |= {len(texts): " ".join(text[:-more]), len(texts) + 1: " ".join(text)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r[0]: tuple(r[1:]) for r in shingle_join.similar_groups(docs, words, percent).collect()}
+    assert found == _groups(texts, words, percent)
+    assert all(found[k][1] == found[k + 1][1] for k in range(0, len(texts), 2))
+
+
 def test_similar_groups_in_several_blocks(spark, monkeypatch):
     rng = random.Random(4)
     words = [f"w{k}" for k in range(60)]

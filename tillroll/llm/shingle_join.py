@@ -41,7 +41,8 @@ BLOCK_SHINGLES = 1_000_000
 # Share of a document's posting lists that count as long and are probed, not merged.
 LONG_SHARE = 0.5
 _MINIMA_PER_KEY = {0.9: 8, 0.8: 6}
-_SMALL_SET = 128
+# Elements put in all orders at a time, few enough for the processor's cache.
+_PICKED_AT_ONCE = 256
 
 
 def key_plan(percent: int) -> tuple[int, int]:
@@ -57,25 +58,16 @@ def _orders(n: int) -> np.ndarray:
     return np.random.default_rng(7).integers(1 << 20, 1 << 31, n, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
-@cache
-def _points(minima: int, keys: int) -> np.ndarray:
-    return np.random.default_rng(11).integers(0, 1 << 32, (minima, keys), dtype=np.uint32)
-
-
 def _group_keys(found: np.ndarray, keys: int, minima: int) -> np.ndarray:
     """``keys`` hashes, each of ``minima`` elements that two sets pick alike with their similarity.
 
-    A small set picks its least element under an order of its own for each
-    pick. A larger one is put in ``minima`` orders only, and each key takes
-    the first element after a random point of every order, which is far
-    cheaper and as good where elements are many.
+    Each pick is the set's least element under an order of its own, whatever
+    the size of the set, so sets of any two sizes can share keys.
     """
     short = (found >> np.uint64(32)).astype(np.uint32)
-    if len(short) <= _SMALL_SET:
-        picks = np.multiply.outer(short, _orders(keys * minima)).min(axis=0).reshape(minima, keys)
-    else:
-        ordered = np.sort(np.multiply.outer(_orders(minima), short), axis=1)
-        picks = np.stack([o[np.searchsorted(o, p) % len(o)] for o, p in zip(ordered, _points(minima, keys), strict=True)])
+    orders = _orders(keys * minima)
+    parts = (short[k : k + _PICKED_AT_ONCE] for k in range(0, len(short), _PICKED_AT_ONCE))
+    picks = np.min([np.multiply.outer(part, orders).min(axis=0) for part in parts], axis=0).reshape(minima, keys)
     weights = mix(np.arange(1, minima + 1, dtype=np.uint64)) | np.uint64(1)
     return mix(weights @ picks.astype(np.uint64) + np.arange(keys, dtype=np.uint64)).view(np.int64)
 
