@@ -165,6 +165,25 @@ def test_pseudonyms_keep_format_links_and_other_text(spark):
     assert found[5:] == texts[5:]
 
 
+def test_card_numbers_beside_other_numbers(spark):
+    # Made up for this test: numbers that payment companies give for trials.
+    texts = [
+        "4111 1111 1111 1111", "4111 1111 1111 1111 12/27", "4111111111111111 123", "12 4111111111111111", "5555 4111-1111-1111-1111 7",
+        "4111111111111111 378282246310005", "4111111111111111 555-123-4567", "\ufdd0 4111111111111111 \ufdd012\ufdd0", "10 12 14 16 18 20 22 24 26",
+        "9111111111111110 123456789012",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r.text for r in pseudonyms.pseudonymised(docs, "k").orderBy("doc_id").collect()]
+    card = found[0].replace(" ", "")
+    assert card != "4111111111111111"
+    spaced, hyphened = found[0], found[0].replace(" ", "-")
+    assert found[1:5] == [f"{spaced} 12/27", f"{card} 123", f"12 {card}", f"5555 {hyphened} 7"]
+    assert found[5].startswith(f"{card} ") and "378282246310005" not in found[5] and len(found[5]) == len(texts[5])
+    assert found[6].startswith(f"{card} ") and "123-4567" not in found[6]
+    assert found[7:9] == [f"\ufdd0 {card} \ufdd012\ufdd0", texts[8]]
+    assert found[9] != texts[9] and found[9].endswith(" 123456789012")
+
+
 def test_number_permutation_is_one_to_one(spark):
     rows, columns = F.lit(7).cast("long"), F.lit(31).cast("long")
     moved = spark.range(7 * 31).select(pseudonyms.permuted_number(F.col("id"), rows, columns, "k").alias("m")).collect()

@@ -29,6 +29,9 @@ from tillroll.sources.tables import read_table
 
 KEY_SETTING = "spark.tillroll.pseudonyms.key"
 ROUNDS = 8
+# Stands before and after each card number while a text is worked on, and twice for itself.
+# Unicode keeps this code point for such internal use.
+MARK = "\ufdd0"
 # What each kind of value looks like. The first kind that fits a found value is taken.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
@@ -37,9 +40,15 @@ PATTERNS = {
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d/-]|\.\d)",
     "phone": r"(?<![\w+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
-    "card": r"(?<![\d])(?:\d[ -]?){12,18}\d(?!\d)",
+    "card": f"{MARK}[0-9 -]+{MARK}",
 }
 ANY_VALUE = "|".join(PATTERNS.values())
+# Digits with single spaces or hyphens between them, among which a card number may stand.
+DIGIT_RUN = r"(?<!\d)\d(?:[ -]?\d){12,}+"
+_UNMARKED = "|".join([*(p for kind, p in PATTERNS.items() if kind != "card"), DIGIT_RUN, MARK])
+# A card number beside other numbers begins with a group of four digits or more that isn't a year.
+_CARD_AMONG_NUMBERS = r"(?!(?:1\d|2[01])\d\d[ -])\d{4}(?:[ -]?\d){9,15}"
+_CARD_GROUPS = 5
 _DATE_FORMATS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
 _FIRST_DAY = "DATE'1901-01-01'"  # 49 spans of four years (1,461 days) up to 2096, without a missing leap day
 
@@ -138,6 +147,73 @@ def _check_digit(payload: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
+def _is_card(value: Column) -> Column:
+    digits = F.regexp_replace(value, r"\D", "")
+    n = F.length(digits)
+    return n.between(13, 19) & (_check_digit(F.substr(digits, F.lit(1), n - 1)) == F.substr(digits, n))
+
+
+def _let(bound: Column, then) -> Column:
+    """``then`` of a value that is computed once."""
+    return F.element_at(F.transform(F.array(bound), then), 1)
+
+
+def _marked_run(run: Column) -> Column:
+    """A run of digits with marks around the card numbers in it.
+
+    A number that stands beside a card number may look like a part of it, so
+    every group of digits is tried as the first of a card number. A run
+    without one is a card number if it is valid as a whole.
+    """
+
+    def marked(groups: Column) -> Column:
+        def step(at: Column, k: Column) -> Column:
+            def tried(n: Column) -> Column:
+                return F.struct(n.alias("n"), F.array_join(F.slice(groups, k, n), "").alias("text"))
+
+            def fits(c: Column) -> Column:
+                number = F.rtrim(F.translate(c.text, "-", " "))
+                return number.rlike(f"^{_CARD_AMONG_NUMBERS}$") & _is_card(number)
+
+            first = F.get(F.filter(F.transform(F.array(*map(F.lit, range(1, _CARD_GROUPS + 1))), tried), fits), F.lit(0))
+            group = F.element_at(groups, k)
+
+            def put(card: Column) -> Column:
+                return F.struct(
+                    F.concat(at.text, F.coalesce(F.regexp_replace(card.text, r"^(.*\d)", f"{MARK}$1{MARK}"), group)).alias("text"),
+                    F.coalesce(card.n - 1, F.lit(0)).alias("passed"),
+                )
+
+            return F.when(at.passed > 0, F.struct(at.text.alias("text"), (at.passed - 1).alias("passed"))).otherwise(_let(first, put))
+
+        start = F.struct(F.lit("").alias("text"), F.lit(0).alias("passed"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step, lambda at: at.text)
+
+    def whole(found: Column) -> Column:
+        return F.when(~found.contains(MARK) & _is_card(run), F.concat(F.lit(MARK), run, F.lit(MARK))).otherwise(found)
+
+    groups = F.regexp_extract_all(run, F.lit(r"\d+[ -]?"), F.lit(0))
+    return _let(F.when(run.rlike(rf"(?<!\d){_CARD_AMONG_NUMBERS}"), _let(groups, marked)).otherwise(run), whole)
+
+
+def _replaced(text: Column, pattern: str, new) -> Column:
+    """``text`` with ``new`` of every value that ``pattern`` finds."""
+    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), new)
+    parts = F.zip_with(F.split(text, pattern, -1), found, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    return F.array_join(parts, "")
+
+
+def _with_marked_cards(text: Column) -> Column:
+    def new(value: Column) -> Column:
+        return (
+            F.when(value == MARK, F.lit(MARK * 2))
+            .when(value.rlike(f"^(?:{DIGIT_RUN})$"), _marked_run(value))
+            .otherwise(value)
+        )
+
+    return F.when(text.rlike(f"{DIGIT_RUN}|{MARK}"), _replaced(text, _UNMARKED, new)).otherwise(text)
+
+
 def _power_of_ten(n: Column) -> Column:
     return F.rpad(F.lit("1"), n + 1, "0").cast("long")
 
@@ -145,18 +221,14 @@ def _power_of_ten(n: Column) -> Column:
 def _pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value, or the value itself where it isn't valid."""
 
-    def let(bound: Column, then) -> Column:
-        return F.element_at(F.transform(F.array(bound), then), 1)
-
     def card(d: Column) -> Column:
         n = F.length(d) - 1
         payload, right = F.substr(d, F.lit(1), n), F.ceil(n / 2).cast("int")
-        moved = let(
+        moved = _let(
             F.lpad(permuted_number(payload.cast("long"), _power_of_ten(n - right), _power_of_ten(right), f"{key}|card").cast("string"), n, "0"),
             lambda p: F.concat(p, _check_digit(p)),
         )
-        valid = F.length(d).between(13, 19) & (_check_digit(payload) == F.substr(d, n + 1))
-        return F.when(valid, _with_digits(value, moved)).otherwise(value)
+        return _with_digits(F.translate(value, MARK, ""), moved)
 
     def phone(d: Column) -> Column:
         half = F.lit(100_000).cast("long")
@@ -179,7 +251,7 @@ def _pseudonym(value: Column, key: str) -> Column:
             )
 
         valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
-        return F.when(valid, let(moved, written)).otherwise(value)
+        return F.when(valid, _let(moved, written)).otherwise(value)
 
     def date() -> Column:
         out = value
@@ -195,7 +267,7 @@ def _pseudonym(value: Column, key: str) -> Column:
         half = F.lit(65_536).cast("long")
         parts = F.transform(F.split(value, r"\."), lambda p: p.cast("long"))
         number = F.aggregate(parts, F.lit(0).cast("long"), lambda total, p: total * 256 + p)
-        moved = let(
+        moved = _let(
             permuted_number(number, half, half, f"{key}|ip"),
             lambda x: F.concat_ws(".", *(F.pmod(F.shiftright(x, s), F.lit(256)).cast("string") for s in (24, 16, 8, 0))),
         )
@@ -211,10 +283,10 @@ def _pseudonym(value: Column, key: str) -> Column:
         "email": email(),
         "hex": permuted_text(value, F.lit(True), f"{key}|hex"),
         "ip": address(),
-        "ssn": let(digits, ssn),
+        "ssn": _let(digits, ssn),
         "date": date(),
-        "phone": let(digits, phone),
-        "card": let(digits, card),
+        "phone": _let(digits, phone),
+        "card": _let(digits, card),
     }
     out = value
     for kind in reversed(PATTERNS):
@@ -229,12 +301,12 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     check. Keep ``key`` secret: whoever has it can reverse the pseudonyms.
     """
     text = F.col("text")
-    found = F.regexp_extract_all(text, F.lit(ANY_VALUE), F.lit(0))
-    between = F.split(text, ANY_VALUE, -1)
-    replaced = F.array_join(
-        F.zip_with(between, F.transform(found, lambda v: _pseudonym(v, key)), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""
-    )
-    return docs.withColumn("text", F.when(text.rlike("[0-9@]|[A-Fa-f]{32}") & text.rlike(ANY_VALUE), replaced).otherwise(text))
+
+    def new(value: Column) -> Column:
+        return F.when(value == MARK * 2, F.lit(MARK)).otherwise(_pseudonym(value, key))
+
+    replaced = _let(_with_marked_cards(text), lambda marked: _replaced(marked, f"{MARK}{MARK}|{ANY_VALUE}", new))
+    return docs.withColumn("text", F.when(text.rlike("[0-9@]|[A-Fa-f]{32}") & text.rlike(_UNMARKED), replaced).otherwise(text))
 
 
 def pseudonym_key(spark: SparkSession) -> str:
