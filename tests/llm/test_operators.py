@@ -184,6 +184,27 @@ def test_card_numbers_beside_other_numbers(spark):
     assert found[9] != texts[9] and found[9].endswith(" 123456789012")
 
 
+def test_phone_numbers_of_several_countries(spark):
+    # Made up for this test; none of these belongs to anybody.
+    phones = [
+        "+49 30 12345678", "030 12345678", "(030) 123 456 78", "030/12345678", "+49 (0)30 12345678", "0049 30 12345678",
+        "+33 6 12 34 56 78", "06 12 34 56 78", "06.12.34.56.78", "+33612345678", "+34 612 345 678", "612 34 56 78",
+        "+44 20 7946 0958", "020 7946 0958", "01 23 45 67 89", "91 123 45 67", "+1 555-123-4567", "(555) 123-4567",
+    ]
+    others = ["1 612 345 678 people", "650 000 000 euros", "ISSN 0378-5955", "ISBN 0-306-40615-2", "in 2019 2020 2021"]
+    docs = spark.createDataFrame(list(enumerate([f"call {p}, or write" for p in phones] + others)), "doc_id long, text string")
+    found = [r.text for r in pseudonyms.pseudonymised(docs, "k").orderBy("doc_id").collect()]
+    own = []
+    for phone, text in zip(phones, found, strict=False):
+        new = text.removeprefix("call ").removesuffix(", or write")
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", phone) and new != phone
+        country = re.match(r"(?:\+|00)(?:1|33|34|44|49)(?: \(0\))?|\(?0|", phone)[0]
+        assert new.startswith(country)
+        own.append(re.sub(r"\D", "", new[len(country) :]))
+    assert [len(set(own[a:b])) for a, b in ((0, 6), (6, 12), (12, 14), (16, 18))] == [1, 1, 1, 1]
+    assert found[len(phones) :] == others
+
+
 def test_number_permutation_is_one_to_one(spark):
     rows, columns = F.lit(7).cast("long"), F.lit(31).cast("long")
     moved = spark.range(7 * 31).select(pseudonyms.permuted_number(F.col("id"), rows, columns, "k").alias("m")).collect()

@@ -10,7 +10,7 @@ collide. Everything is built from Spark's own functions.
 | value | what is permuted |
 | --- | --- |
 | card number, 13 to 19 digits | all digits but the check digit, which is computed anew |
-| phone number | the last ten digits; the country code stays |
+| phone number | the digits after the country code or the leading 0 |
 | social security number | area, group and serial number, each within its valid range |
 | date from 1901 to 2096 | the day, as ``yyyy-MM-dd``, ``dd.MM.yyyy`` or ``MM/dd/yyyy`` |
 | IPv4 address | all four bytes |
@@ -32,6 +32,22 @@ ROUNDS = 8
 # Stands before and after each card number while a text is worked on, and twice for itself.
 # Unicode keeps this code point for such internal use.
 MARK = "\ufdd0"
+_COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+_TRUNK = r"(?: ?\(0\))?"
+_NEXT_DIGIT = r"(?: ?/ ?|[ .()-]{0,2})\d"
+_AMERICAN = r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+PHONES = (
+    # With a country code, in any grouping. Where a country's numbers have one length, a number after them isn't included.
+    rf"(?:\+ ?|00(?=\d{{1,3}}[ .-]))(?:(?:1|44){_TRUNK}(?:{_NEXT_DIGIT}){{10}}|(?:3[34]|41){_TRUNK}(?:{_NEXT_DIGIT}){{9}}"
+    rf"|{_COUNTRY}{_TRUNK}(?:{_NEXT_DIGIT}){{7,12}})",
+    rf"(?:\+?\d{{1,3}}[ .-]?)?{_AMERICAN}",
+    # French: five pairs.
+    r"0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})",
+    # German and British: an area code and at least nine digits in all, but not four groups of four as on cards.
+    r"(?!\d{4}(?:[ -]\d{4}){3}(?!\d))(?=\(?(?:\d[ )/-]{0,3}){8}\d)\(?0[1-9]\d{1,4}(?:\)? ?[/-] ?|\) ?| )\d(?:[ -]?\d){3,8}",
+    # Spanish: nine digits, but not the end of a longer number or a round one.
+    r"(?<!\d[ .,-])(?:[6-9]\d\d(?: \d{3} (?!000)\d{3}|-\d{3}-\d{3}|(?: \d\d){3}|(?:-\d\d){3})|9\d \d{3} \d\d \d\d)",
+)
 # What each kind of value looks like. The first kind that fits a found value is taken.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
@@ -39,7 +55,7 @@ PATTERNS = {
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d/-]|\.\d)",
-    "phone": r"(?<![\w+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    "phone": rf"(?<![\w+])(?:{'|'.join(PHONES)})(?!\d)",
     "card": f"{MARK}[0-9 -]+{MARK}",
 }
 ANY_VALUE = "|".join(PATTERNS.values())
@@ -231,9 +247,20 @@ def _pseudonym(value: Column, key: str) -> Column:
         return _with_digits(F.translate(value, MARK, ""), moved)
 
     def phone(d: Column) -> Column:
-        half = F.lit(100_000).cast("long")
-        last = F.substr(d, F.length(d) - 9).cast("long")
-        return _with_digits(value, F.lpad(permuted_number(last, half, half, f"{key}|phone").cast("string"), 10, "0"))
+        after_country = F.regexp_replace(F.regexp_replace(value, rf"^(?:\+ ?|00){_COUNTRY}{_TRUNK}", ""), r"\D", "")
+        own = (
+            F.when(value.rlike(r"^(?:\+|00)"), after_country)
+            .when(value.rlike(f"{_AMERICAN}$"), F.substr(d, F.length(d) - 9))
+            .otherwise(F.regexp_replace(d, "^0", ""))
+        )
+
+        def moved(own: Column) -> Column:
+            n = F.length(own)
+            right = F.ceil(n / 2).cast("int")
+            number = permuted_number(own.cast("long"), _power_of_ten(n - right), _power_of_ten(right), f"{key}|phone")
+            return _with_digits(value, F.lpad(number.cast("string"), n, "0"))
+
+        return _let(own, moved)
 
     def ssn(d: Column) -> Column:
         area, group, serial = (F.substr(d, F.lit(a), F.lit(n)).cast("long") for a, n in ((1, 3), (4, 2), (6, 4)))
