@@ -232,6 +232,13 @@ def test_fingerprints(odd_docs, odd_texts):
     assert rows[2].near_next > 0.9 and rows[9].near_edited > 0.4 > rows[10].near_next
 
 
+def test_fingerprints_without_common_words(spark):
+    lists = [" ".join(["stock", "list", *(f"{name}{k}" for k in range(120))]) for name in ("bolt", "nail", "screw")]
+    docs = spark.createDataFrame(list(enumerate(lists)), "doc_id long, text string")
+    for r in fingerprints.fingerprint_edits(docs).collect():
+        assert r.near_edited > 0.4 and r.near_next < 0.1
+
+
 def test_archives_round_trip(spark):
     page = "<p>made-up page</p>" * 100
     pages = [(1, "http://a.example/x y", page), (2, None, page), (3, "http://b.example/", page), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (7, "u", "é" * 600)]

@@ -4,6 +4,8 @@ Common words such as "the" or "und" are spread evenly over running text but
 rare in menus and lists. The first content words after each of them form a
 short chain, and the set of chains is the document's fingerprint. The start
 of a text counts as a common word too, so every text with words has a chain.
+Where common words are rare, as in lists, code and other languages, further
+chains begin at words that are chosen by their hash, whatever the language.
 Only Spark's own functions are used.
 """
 
@@ -22,6 +24,8 @@ ANCHORS = (
     "al como con del el los las lo más no para por que se su una y"
 ).split()
 CHAIN = 2
+# One in so many of the words that no common word is near begins a chain as well.
+HASHED_SHARE = 3
 # Sets whose sizes differ more than this aren't compared: their likeness is below it and counts as 0.
 LEAST_LIKENESS = 0.02
 # Ranges of ids that are sorted separately to find each document's successor.
@@ -32,9 +36,16 @@ _ANCHOR = r"(?<![\p{L}\p{N}])(?:" + "|".join(sorted(set(ANCHORS))) + r")(?![\p{L
 def chains(text: Column) -> Column:
     """Sorted distinct hashes of a text's chains; empty for a null or wordless text."""
     stretches = F.split(F.lower(F.coalesce(text, F.lit(""))), _ANCHOR, -1)
-    word = r"[\p{L}\p{N}]+"
-    first = F.transform(stretches, lambda s: F.regexp_extract(s, rf"{word}(?:[^\p{{L}}\p{{N}}]+{word}){{0,{CHAIN - 1}}}", 0))
-    plain = F.transform(F.filter(first, lambda s: s != ""), lambda s: F.regexp_replace(s, r"[^\p{L}\p{N}]+", " "))
+    words = F.filter(F.transform(stretches, lambda s: F.regexp_extract_all(s, F.lit(r"[\p{L}\p{N}]+"), F.lit(0))), lambda w: F.size(w) > 0)
+
+    def of_stretch(w: Column) -> Column:
+        def begins(k: Column) -> Column:
+            return (k == 0) | ((k >= CHAIN) & (F.pmod(F.xxhash64(F.get(w, k)), F.lit(HASHED_SHARE)) == 0))
+
+        places = F.filter(F.sequence(F.lit(0), F.size(w) - 1), begins)
+        return F.transform(places, lambda k: F.concat_ws(" ", *(F.get(w, k + n) for n in range(CHAIN))))
+
+    plain = F.flatten(F.transform(words, of_stretch))
     return F.array_sort(F.array_distinct(F.transform(plain, lambda s: F.shiftrightunsigned(F.xxhash64(s), 24))))
 
 
