@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -36,6 +37,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CHUNK_BITS = 9  # chunks of 512 bytes on average
 CACHED_CHUNKS = 50_000
 _LONGEST_CACHED = 2_000  # bytes of a kept chunk
+# The split pattern of tiktoken gives up on longer runs of white space. The tokenizers library doesn't.
+_LONG_SPACE = re.compile(r"\s{10000}")
 # First bytes that a space is surely parted from what precedes it: visible characters. The
 # bytes left out begin control characters or white space beyond ASCII.
 _VISIBLE = np.zeros(256, dtype=bool)
@@ -55,25 +58,39 @@ class ChunkEncoder:
     def __init__(self, vocabulary: str):
         import tiktoken
 
+        self._vocabulary, self._plain = vocabulary, None
         with open(vocabulary, encoding="utf-8") as f:
             content = json.load(f)
         letters = _byte_letters()
         special = {t["content"]: t["id"] for t in content["added_tokens"]}
         ranks = {bytes(letters[c] for c in t): i for t, i in content["model"]["vocab"].items() if t not in special}
         self._encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        self._special = [s.encode() for s in special]
-        self._bytes = {i: t for t, i in ranks.items()} | {i: s.encode() for s, i in special.items()}
-        self._written = {i: str(i).encode() for i in self._bytes}
+        self._special = {s.encode(): i for s, i in special.items()}
+        self.token_bytes = {i: t for t, i in ranks.items()} | {i: s.encode() for s, i in special.items()}
+        self._written = {i: str(i).encode() for i in self.token_bytes}
         self._chunks: dict[bytes, tuple[bytes, bytes]] = {}
 
     def ids(self, text: bytes) -> list[int]:
         """Token ids of a text encoded in one piece. Special tokens in it count as such."""
         if any(s in text for s in self._special):
-            return self._encoding.encode(text.decode(), allowed_special="all")
-        return self._encoding.encode_ordinary(text.decode())
+            parts = re.split(b"(" + b"|".join(map(re.escape, self._special)) + b")", text)
+            return [i for p in parts for i in ([self._special[p]] if p in self._special else self.plain_ids(p))]
+        return self.plain_ids(text)
+
+    def plain_ids(self, text: bytes) -> list[int]:
+        """Token ids of a text in which special tokens are plain text."""
+        written = text.decode()
+        if not _LONG_SPACE.search(written):
+            return self._encoding.encode_ordinary(written)
+        if self._plain is None:
+            from tokenizers import Tokenizer
+
+            self._plain = Tokenizer.from_file(self._vocabulary)
+            self._plain.encode_special_tokens = True
+        return self._plain.encode(written, add_special_tokens=False).ids
 
     def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self._bytes.__getitem__, ids))
+        return b"".join(map(self.token_bytes.__getitem__, ids))
 
     def written(self, ids: Iterable[int]) -> bytes:
         return b",".join(map(self._written.__getitem__, ids))
