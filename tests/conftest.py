@@ -7,34 +7,14 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from local import data_root, local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = (
-        SparkSession.builder.master("local[8]")
-        .appName("tillroll-tests")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.driver.memory", "8g")
-    )
-    session = builder.getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        work = tempfile.mkdtemp(prefix="tillroll-tests-")
-        session.conf.set("spark.checkpoint.dir", work)
-        session.sparkContext.setCheckpointDir(work)
-    yield session
+    return local_session()
 
 
 @pytest.fixture(scope="session")

@@ -38,7 +38,7 @@ def test_every_duckdb_statement_has_a_job():
 def test_job_matches_duckdb_statement(spark, job, sql, folder):
     import os
 
-    from conftest import data_root
+    from local import data_root
 
     data_dir = os.path.join(data_root(), folder)
     assert_same_rows(spark_result(job(spark, data_dir)), duckdb_result(data_dir, sql))
