@@ -14,6 +14,7 @@ from tillroll.sources.tables import (
     read_version,
     write_next_version,
 )
+from tillroll.streaming.deliveries import revenue_lateness
 
 
 def upsert_job(spark: SparkSession, table_root: str, log: DataFrame) -> int:
@@ -79,6 +80,11 @@ FROM old FULL JOIN new ON old.transaction_id = new.transaction_id AND coalesce(o
 GROUP BY 1"""
 
 
+def hourly_revenue_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, revenue counted on time against revenue known only from later deliveries."""
+    return revenue_lateness(read_table(spark, data_dir, "txn_arrivals"))
+
+
 def arrival_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival slot: deliveries, late deliveries, worst lateness and re-deliveries."""
     return arrivals.arrival_lateness_profile(read_table(spark, data_dir, "txn_arrivals"))

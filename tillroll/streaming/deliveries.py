@@ -204,13 +204,41 @@ def hourly_revenue(deliveries: DataFrame) -> DataFrame:
     return _revenue(_latest_per_hour(_on_time(deliveries)))
 
 
-def _close_hours(root: str):
+def revenue_lateness(deliveries: DataFrame) -> DataFrame:
+    """Per hour, what was counted on time, what only later deliveries say, and the final revenue.
+
+    Each sale of an hour has two versions: its latest on-time delivery and its
+    latest of all. A version that fails the processing rules counts nowhere.
+    """
+    hour = hour_start(F.col("timestamp"))
+    rows = deliveries.where("transaction_id is not null and timestamp is not null").withColumn("window_start", hour)
+    late = F.col("arrived_at") >= F.col("window_start") + F.expr(f"INTERVAL {HOUR_DEADLINE}")
+    version = F.struct("delivery_id", late.alias("late"), *_OPEN_COLUMNS)
+    both = rows.groupBy("window_start", "transaction_id").agg(F.max(F.when(~late, version)).alias("on_time"), F.max(version).alias("final"))
+    versions = F.array(*(F.struct(F.lit(k == "final").alias("is_final"), F.col(k).alias("v")) for k in ("on_time", "final")))
+    each = both.select("window_start", "transaction_id", F.explode(versions).alias("e")).where("e.v is not null")
+    kept = apply_row_rules(each.select("window_start", "transaction_id", "e.is_final", "e.v.*"))
+
+    def total(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("total_amount"))), F.lit(0.0))
+
+    final, missed = F.col("is_final"), F.col("is_final") & F.col("late")
+    return kept.groupBy("window_start").agg(
+        F.count_if(~final).alias("on_time_transactions"), total(~final).alias("on_time_revenue"),
+        F.count_if(missed).alias("late_transactions"), total(missed).alias("late_revenue"), total(final).alias("final_revenue"),
+    )
+
+
+def _close_hours(source: str, root: str):
     """Process one batch: add its on-time deliveries to the open hours, and report those that are over.
 
     An hour is over when the log has arrived at its deadline, whatever the
     clocks of the shops say. Deliveries of open hours are kept in one folder
     per batch, made from the folder before it, so a replayed batch gives the
-    same result. Folders that no replay can need are removed if this run made them.
+    same result. A file read late may hold on-time deliveries of hours that
+    have been reported; those hours are computed again from the log, and the
+    new row replaces the old one. Folders that no replay can need are removed
+    if this run made them.
     """
     made: list[int] = []
 
@@ -218,16 +246,26 @@ def _close_hours(root: str):
         spark = batch.sparkSession
         clock = batch.agg(F.max("arrived_at")).first()[0]
         rows = _on_time(batch).select("window_start", "transaction_id", "delivery_id", *_OPEN_COLUMNS)
-        earlier = [n for n in committed_numbers(spark, f"{root}/open", "batch_id") if n < batch_id]
+        earlier = [n for n in committed_numbers(spark, f"{root}/clock", "batch_id") if n < batch_id]
+        reported = F.lit(False)
+        if earlier:
+            before = spark.read.parquet(f"{root}/clock/batch_id={earlier[-1]}").first()[0]
+            clock = max((c for c in (clock, before) if c is not None), default=None)
+            reported = _is_over(before)
+        again = rows.where(reported).select("window_start").distinct()
+        rows = rows.where(~reported)
         if earlier:
             rows = rows.unionByName(_open_deliveries(spark, root, earlier[-1]))
-        over = F.lit(False)
-        if clock is not None:
-            over = F.col("window_start") + F.expr(f"INTERVAL {HOUR_DEADLINE}") <= _ntz_literal(clock)
         state = f"{root}/open/batch_id={batch_id}"
-        _latest_per_hour(rows).withColumn("over", over).write.mode("overwrite").parquet(state)
-        closed = spark.read.parquet(state).where("over").drop("over")
-        _revenue(closed).write.mode("overwrite").parquet(f"{root}/hours/batch_id={batch_id}")
+        _latest_per_hour(rows).withColumn("over", _is_over(clock)).write.mode("overwrite").parquet(state)
+        hours = _revenue(spark.read.parquet(state).where("over").drop("over"))
+        first, last = again.agg(F.min("window_start"), F.max("window_start")).first()
+        if first is not None:
+            log = spark.read.schema(batch.schema).parquet(source)
+            log = log.where((F.col("timestamp") >= _ntz_literal(first)) & (F.col("timestamp") < _ntz_literal(last + datetime.timedelta(hours=1))))
+            hours = hours.unionByName(again.join(hourly_revenue(log), "window_start", "left"))
+        hours.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{root}/hours/batch_id={batch_id}")
+        spark.range(1).select(_ntz_literal(clock).alias("clock")).write.mode("overwrite").parquet(f"{root}/clock/batch_id={batch_id}")
         made.append(batch_id)
         while len(made) > 2:
             folder = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/open/batch_id={made.pop(0)}")
@@ -236,6 +274,13 @@ def _close_hours(root: str):
     return run
 
 
+def _is_over(clock: datetime.datetime | None) -> Column:
+    """Whether the log has arrived at the deadline of a row's hour."""
+    if clock is None:
+        return F.lit(False)
+    return F.col("window_start") + F.expr(f"INTERVAL {HOUR_DEADLINE}") <= _ntz_literal(clock)
+
+
 def _open_deliveries(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     return spark.read.parquet(f"{root}/open/batch_id={batch_id}").where("not over").drop("over")
 
@@ -250,12 +295,12 @@ def start_hourly_revenue_stream(
 ) -> StreamingQuery:
     """Report ``window_start, transactions, revenue`` per hour below ``sink``, each hour once it is final.
 
-    The log must be in order of arrival. Read the result with
+    Files may be read out of order: an hour that gets more on-time deliveries is reported anew. Read the result with
     :func:`read_hourly_revenue`, and hours that aren't over yet with :func:`open_hours`.
     """
     writer = (
         read_delivery_stream(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(_close_hours(sink))
+        .writeStream.foreachBatch(_close_hours(source, sink))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -270,7 +315,9 @@ def read_hourly_revenue(spark: SparkSession, sink: str) -> DataFrame:
     batches = committed_numbers(spark, f"{sink}/hours", "batch_id")
     if not batches:
         return spark.createDataFrame([], _HOURS)
-    return spark.read.schema(_HOURS).parquet(*(f"{sink}/hours/batch_id={n}" for n in batches))
+    rows = spark.read.schema(f"{_HOURS}, batch long").parquet(*(f"{sink}/hours/batch_id={n}" for n in batches))
+    latest = rows.groupBy("window_start").agg(F.max_by(F.struct("transactions", "revenue"), "batch").alias("r"))
+    return latest.select("window_start", "r.*").where("transactions is not null")
 
 
 def open_hours(spark: SparkSession, sink: str) -> DataFrame:
@@ -281,6 +328,6 @@ def open_hours(spark: SparkSession, sink: str) -> DataFrame:
     return _revenue(_open_deliveries(spark, sink, batches[-1]))
 
 
-def _ntz_literal(value: datetime.datetime) -> Column:
+def _ntz_literal(value: datetime.datetime | None) -> Column:
     """A zone-less timestamp literal: parsed from text, so no time zone is applied."""
-    return F.lit(value.isoformat(sep=" ")).cast(T.TimestampNTZType())
+    return F.lit(value.isoformat(sep=" ") if value else None).cast(T.TimestampNTZType())
