@@ -150,3 +150,17 @@ def test_coordinate_ranges_leave_out_rows_but_none_that_can_reach():
 def test_hard_negatives_of_no_rows(spark):
     none = spark.createDataFrame([], "vec_id long, vector array<int>, label int")
     assert hard_negatives.hard_negatives(none, F.lit(True)).count() == 0
+
+
+def test_long_white_space_is_encoded_as_by_the_library(spark):
+    import hashlib
+
+    from tokenizers import Tokenizer
+
+    from tillroll.llm import bpe
+
+    texts = {1: " " * 2_000_000 + "x", 2: "a<|endoftext|>" + "\n " * 20_000 + "b"}
+    found = bpe.encoded(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), FIRST).collect()
+    library = Tokenizer.from_file(FIRST)
+    expected = {i: ",".join(map(str, library.encode(t, add_special_tokens=False).ids)) for i, t in texts.items()}
+    assert {r.doc_id: r.ids_sha256 for r in found} == {i: hashlib.sha256(ids.encode()).hexdigest() for i, ids in expected.items()}
