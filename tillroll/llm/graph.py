@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,19 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def work_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``df`` written as a table in the shared work folder. The table is removed when the block ends."""
+    spark = df.sparkSession
+    path = new_work_path(spark, label)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def with_figures(rows: DataFrame, figures: DataFrame, keys: list[str], held_by: str, n: int) -> DataFrame:
     """Inner join of ``rows`` with ``figures``, a table with one row per key.
 

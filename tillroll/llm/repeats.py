@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.graph import with_figures, written
+from tillroll.llm.graph import with_figures, work_table, written
 from tillroll.llm.textbytes import mix, prefix_sums, range_hashes, text_slices
 from tillroll.sources.tables import read_table
 
@@ -42,6 +42,7 @@ LENGTH = 400
 GRAM = 120
 GROUP = 1_000
 _SPAN = "doc_id long, low int, high int"
+_PLACE = "doc_id long, place int, low int, high int, anchor long, region long"
 
 
 def anchors(data: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, ...]:
@@ -131,8 +132,17 @@ def repeated_reaches(texts: list[tuple[bytes, int]], length: int = LENGTH) -> li
     return found
 
 
+def _open_regions(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, list[dict]]]:
+    """Per text with open regions: its key, its bytes and those regions."""
+    wanted, ids = batch.column("open"), batch.column("doc")
+    for part in text_slices(batch.column("text")):
+        for k in range(part.start, part.stop):
+            if wanted[k].is_valid:
+                yield ids[k].as_py(), part.data[part.offsets[k - part.start] : part.offsets[k - part.start + 1]], wanted[k].as_py()
+
+
 def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut open regions out of their texts, or list the windows of regions in very large groups."""
+    """Cut open regions out of their texts."""
     names = ["key", "doc_id", "place", "low", "high", "around"]
     kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
 
@@ -141,25 +151,26 @@ def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
     for batch in batches:
-        wanted, ids = batch.column("open"), batch.column("doc_id").to_pylist()
-        for part in text_slices(batch.column("text")):
-            rows = []
-            for k in range(part.start, part.stop):
-                data = part.data[part.offsets[k - part.start] : part.offsets[k - part.start + 1]]
-                sums = None
-                for r in wanted[k].as_py():
-                    low, high = r["low"], r["high"]
-                    if not r["many"]:
-                        rows.append((r["anchor"], ids[k], r["place"], low, high, data[low : high + LENGTH].tobytes()))
-                        continue
-                    sums = prefix_sums(data) if sums is None else sums
-                    starts = np.arange(low, high + 1)
-                    hashes = range_hashes(sums, starts, starts + LENGTH).view(np.int64)
-                    rows += [(h, ids[k], None, p, p, None) for h, p in zip(hashes.tolist(), starts.tolist(), strict=True)]
+        rows = []
+        for doc, data, regions in _open_regions(batch):
+            for r in regions:
+                rows.append((r["anchor"], doc, r["place"], r["low"], r["high"], data[r["low"] : r["high"] + LENGTH].tobytes()))
                 if len(rows) > 20_000:
                     yield made(rows)
                     rows = []
-            yield made(rows)
+        yield made(rows)
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List the windows of open regions by their hashes."""
+    for batch in batches:
+        for doc, data, regions in _open_regions(batch):
+            sums = prefix_sums(data)
+            for r in regions:
+                starts = np.arange(r["low"], r["high"] + 1)
+                hashes = range_hashes(sums, starts, starts + LENGTH).view(np.int64)
+                place = pa.array(starts.astype(np.int32))
+                yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(len(starts), doc)), place, place], names=["key", "doc_id", "low", "high"])
 
 
 def _reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,30 +199,48 @@ def _reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield spans(group)
 
 
+def _shared_anchors(docs: DataFrame) -> DataFrame:
+    """All places of the anchors that occur at more than one place."""
+    places = docs.select(F.col("doc").alias("doc_id"), "text").mapInArrow(_anchored, _PLACE)
+    with work_table(places, "anchors") as found:
+        several = found.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1")
+        with work_table(several, "repeated-anchors") as several:
+            return written(with_figures(found, several, ["anchor"], "places", found.count()).drop("places"), "shared-anchors")
+
+
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Where strings of ``LENGTH`` bytes start that also start elsewhere: ``doc_id`` and ranges ``low`` to ``high``."""
-    docs = docs.select("doc_id", "text")
-    found = written(docs.mapInArrow(_anchored, "doc_id long, place int, low int, high int, anchor long, region long"), "anchors")
-    regions = found.groupBy("anchor", "region").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "low")).alias("first")
+    """Where strings of ``LENGTH`` bytes start that also start elsewhere: ``doc`` and ranges ``low`` to ``high``.
+
+    ``docs`` has a key ``doc`` that is never null, and ``text``.
+    """
+    shared = _shared_anchors(docs)
+    regions = shared.groupBy("anchor", "region").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "place", "low", "high")).alias("first")
     )
-    several = regions.groupBy("anchor").agg(F.count("*").alias("regions"), F.sum("copies").alias("places")).where("places > 1")
-    n = found.count()
-    regions = with_figures(regions, several.drop("places"), ["anchor"], "regions", n)
-    shared = written(with_figures(found, regions, ["anchor", "region"], "copies", n), "shared-anchors")
-    equal = shared.where("copies > 1").select("doc_id", "low", "high")
+    regions = written(regions, "regions")
+    copied = regions.where("copies > 1").select("anchor", "region", "copies")
+    equal = with_figures(shared, copied, ["anchor", "region"], "copies", shared.count()).select("doc_id", "low", "high")
     # Of equal regions one stands for all, so that others can be compared with it.
-    wanted = shared.where("regions > 1 and (copies = 1 or first = struct(doc_id, low))").withColumn("many", F.col("regions") > GROUP)
-    by_text = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place", "low", "high", "many")).alias("open"))
-    cut = written(
-        docs.join(by_text, "doc_id").mapInArrow(_regions, "key long, doc_id long, place int, low int, high int, around binary"),
-        "open-regions",
-    )
-    sorted_regions = cut.where("around is not null").repartition("key").sortWithinPartitions("key")
-    listed = cut.where("around is null").select("key", "doc_id", "low", "high")
+    different = regions.groupBy("anchor").agg(F.count("*").alias("regions")).where("regions > 1")
+    wanted = with_figures(regions.select("anchor", "first"), different, ["anchor"], "regions", regions.count())
+    wanted = wanted.select(F.col("first.doc_id").alias("doc"), F.struct("anchor", "first.place", "first.low", "first.high").alias("region"), "regions")
+
+    def by_text(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("doc").agg(F.collect_list("region").alias("open"))
+
+    # A left join of all columns, with texts left out by a condition: so ``without_repeats`` shuffles the same table,
+    # and Spark does it once for both.
+    texts = docs.repartition("doc").join(by_text(wanted.where(F.col("regions") <= GROUP)), "doc", "left")
+    texts = texts.withColumn("text", F.when(F.col("open").isNotNull(), F.col("text")))
+    cut = texts.mapInArrow(_regions, "key long, doc_id long, place int, low int, high int, around binary")
+    reached = cut.repartition("key").sortWithinPartitions("key").mapInArrow(_reached, _SPAN)
+
+    # Few texts hold regions of very large groups. Written, so that Spark knows how few, and needn't shuffle all texts.
+    many = written(by_text(wanted.where(F.col("regions") > GROUP)), "large-groups")
+    listed = written(docs.join(many, "doc").mapInArrow(_windows, "key long, " + _SPAN), "windows")
     repeated = listed.groupBy("key").agg(F.count("*").alias("times")).where("times > 1")
     counted = with_figures(listed, repeated, ["key"], "times", listed.count()).select("doc_id", "low", "high")
-    return equal.union(sorted_regions.mapInArrow(_reached, _SPAN)).union(counted)
+    return equal.union(reached).union(counted).withColumnRenamed("doc_id", "doc")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -220,6 +249,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed
     stretches) and ``kept``, the remaining bytes. All copies of a passage go.
     A null text counts as empty, and texts under ``LENGTH`` bytes stay whole.
+    Rows are told apart by id and text, so one id may have several texts.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,9 +271,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 rest = [pa.array(c, pa.int64()) for c in (np.diff(part.offsets), removed, stretches)]
                 yield pa.RecordBatch.from_arrays([ids, *rest, pa.array(kept, pa.binary())], names=names)
 
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    spans = repeated_windows(docs).groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
-    return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.col("doc_id").cast("long"), "text")
+    spans = repeated_windows(docs).groupBy("doc").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+    return docs.repartition("doc").join(spans, "doc", "left").select("doc_id", "text", "spans").mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
