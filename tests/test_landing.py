@@ -7,7 +7,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tillroll.plans import exports, processing
 from tillroll.sources import landing, sql_view
+from tillroll.sources.sinks import read_typed_csv, write_table
 from tillroll.sources.tables import read_table
 
 
@@ -63,6 +65,41 @@ def test_csv_reading_keeps_text_exactly(spark):
     assert rows[0]["source_file"].endswith("export_1.csv")
 
 
+# Made-up values with everything that CSV treats specially.
+ODD_VALUES = ["a\nb", "a\rb", "a\r\nb", "\n", "\r", 'say "hi"', '"', '""', "back\\slash", '\\"', "\\", "a,b", " padded ", "", None, "NULL", "#x", "\t", "é🙂"]
+
+
+def test_csv_keeps_line_breaks_quotes_and_backslashes(spark):
+    """Every value survives, and ``line_no`` is the line on which its record begins."""
+    names = landing.S.TRANSACTION_COLUMNS
+    rows = [[f"T{i}", *[v] * (len(names) - 1)] for i, v in enumerate(ODD_VALUES)]
+    folder = os.path.join(_scratch(), "csv")
+    df = spark.createDataFrame(rows, ", ".join(f"`{n}` string" for n in names)).coalesce(1)
+    write_table(df, folder, fmt="csv")
+    found = landing.read_raw_csv(spark, folder).orderBy("line_no").collect()
+    assert [list(r)[: len(names)] for r in found] == rows
+    line, expected = 2, []
+    for _, *values in rows:
+        expected.append(line)
+        line += 1 + sum(len((v or "").replace("\r\n", "\n").replace("\r", "\n").split("\n")) - 1 for v in values)
+    assert [r["line_no"] for r in found] == expected
+    typed = read_typed_csv(spark, folder, df.schema)
+    assert sorted(map(repr, map(list, typed.collect()))) == sorted(map(repr, rows))
+
+
+def test_a_second_run_over_the_same_exports_changes_nothing(spark, odd_dir):
+    """The stored table equals the processed export, run after run, and a stopped run leaves it readable."""
+    root = _scratch()
+    export = read_table(spark, odd_dir, "txn_text")
+    write_table(export.select(*landing.S.TRANSACTION_COLUMNS), f"{root}/arriving", fmt="csv")
+    expected = processing.process_transactions(processing.typed_landing(spark, odd_dir))
+    for _ in range(2):
+        exports.process_exports(spark, f"{root}/arriving", f"{root}/warehouse")
+        assert _same(exports.stored_transactions(spark, f"{root}/warehouse"), expected)
+    os.makedirs(f"{root}/warehouse/processed/version=2")  # begun, but not complete
+    assert _same(exports.stored_transactions(spark, f"{root}/warehouse"), expected)
+
+
 def test_sql_view_binds_parameters(spark):
     from rows import frame, txn
     from tillroll.plans.processing import process_transactions
@@ -85,7 +122,7 @@ def test_csv_line_numbers_across_file_splits(spark):
     try:
         splits = spark.read.option("header", "true").csv(folder).select("_metadata.file_block_start")
         assert splits.distinct().count() > 1  # the file really is read in several splits
-        rows = landing.read_raw_csv(spark, folder).select("transaction_id", "line_no").collect()
+        rows = landing.read_raw_csv(spark, folder, line_breaks=False).select("transaction_id", "line_no").collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert len(rows) == 5000

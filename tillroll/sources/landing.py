@@ -12,41 +12,57 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll import schema as S
-from tillroll.sources.sinks import CSV_READ_NULL_MARKER, write_table
+from tillroll.sources.sinks import CSV_EXACT_OPTIONS, CSV_READ_NULL_MARKER, write_table
 
 
 RAW_SCHEMA = S.TEXT_EXPORT_SCHEMA
 RAW_COLUMNS = tuple(f.name for f in RAW_SCHEMA.fields)
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Headered CSV files with every column read as text, plus ``source_file`` and ``line_no``.
 
     No inference pass and no trimming. CSV cannot tell an empty field from
     a missing one; as in Spark's reader, an unquoted empty field is NULL and
-    a quoted ``""`` is ``''``, while the text ``NULL`` stays text. Line
-    numbers count the header as line 1 and assume one record per line. They
-    are computed without gathering a file into one task: each file split
-    counts its own rows, the (few) per-split counts give each split its
-    offset in the file, and a row's line is its split offset plus its
-    position within the split.
+    a quoted ``""`` is ``''``, while the text ``NULL`` stays text. Quotes
+    inside a value are doubled. ``line_no`` is the line on which a record
+    begins; the header is line 1.
+
+    Quoted values may hold line breaks, so each file is read by one task.
+    Where every record is known to be one line, ``line_breaks=False`` lets
+    several tasks share a large file.
     """
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in S.TRANSACTION_COLUMNS])
+    options = CSV_EXACT_OPTIONS | {"nullValue": CSV_READ_NULL_MARKER, "emptyValue": "", "multiLine": str(line_breaks).lower()}
     rows = (
         spark.read.schema(text_schema)
-        .option("header", "true")
-        .option("nullValue", CSV_READ_NULL_MARKER)
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
+        .options(**options)
         .csv(path)
         .select(
-            "*",
+            *S.TRANSACTION_COLUMNS,
             F.col("_metadata.file_path").alias("source_file"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_row"),
         )
     )
+    line = _first_lines(rows) if line_breaks else _lines_by_split(rows)
+    return line.select(*S.TRANSACTION_COLUMNS, "source_file", F.col("_line").cast("int").alias("line_no"))
+
+
+def _first_lines(rows: DataFrame) -> DataFrame:
+    """Add ``_line``, counting the lines of all records before, for files read by one task each."""
+    lines = 1 + F.regexp_count(F.concat_ws(",", *S.TRANSACTION_COLUMNS), F.lit(r"\r\n|\r|\n"))
+    before = Window.partitionBy("source_file").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("_lines", lines).withColumn("_line", 2 + F.coalesce(F.sum("_lines").over(before), F.lit(0)))
+
+
+def _lines_by_split(rows: DataFrame) -> DataFrame:
+    """Add ``_line`` for records of one line each, without gathering a file into one task.
+
+    Each file split counts its own rows, the (few) per-split counts give each
+    split its offset in the file, and a row's line is its split's offset plus
+    its position within the split.
+    """
     splits = rows.groupBy("source_file", "_split").agg(
         F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_rows")
     )
@@ -55,9 +71,7 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     )
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
     line = F.col("_offset") + (F.col("_row") - F.col("_first_row")) + 2
-    return rows.join(splits, ["source_file", "_split"]).select(
-        *S.TRANSACTION_COLUMNS, "source_file", line.cast("int").alias("line_no")
-    )
+    return rows.join(splits, ["source_file", "_split"]).withColumn("_line", line)
 
 
 def land_raw(df: DataFrame, raw_zone: str) -> None:

@@ -9,12 +9,14 @@ from pyspark.sql import types as T
 
 
 # CSV options that keep every value through a write and a read: a header line, no
-# trimming of padded text, '' quoted apart from NULL, and microsecond timestamps.
+# trimming of padded text, '' quoted apart from NULL, quotes doubled so that backslashes
+# are ordinary text, and microsecond timestamps.
 CSV_EXACT_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": '""',
+    "escape": '"',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
@@ -52,8 +54,9 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """Headered CSV files typed by a declared ``schema`` (no inference pass).
 
     Read with the options :func:`write_table` writes with; an unquoted empty
-    field is NULL and a quoted one ``''``.
+    field is NULL and a quoted one ``''``. Values may hold line breaks, so
+    each file is read by one task.
     """
     options = dict(CSV_EXACT_OPTIONS)
-    options.update(emptyValue="", nullValue=CSV_READ_NULL_MARKER)
+    options.update(emptyValue="", nullValue=CSV_READ_NULL_MARKER, multiLine="true")
     return spark.read.schema(schema).options(**options).csv(path)
