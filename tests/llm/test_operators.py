@@ -8,10 +8,12 @@ import re
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.llm import bpe, decontamination, fingerprints, graph, pseudonyms, quality, repeats, shingle_join, token_totals, toxicity, warc
+from tillroll.llm.textbytes import text_slices
 from tillroll.sources.tables import read_table
 
 
@@ -211,6 +213,22 @@ def test_number_permutation_is_one_to_one(spark):
     assert sorted(r.m for r in moved) == list(range(7 * 31)) != [r.m for r in moved]
 
 
+def test_passages_in_long_repetitive_texts():
+    """A line of three million dashes is searched piece by piece, and passages with dashes are found in it."""
+    rule, table = "-" * 200, "| a | b |" + "-" * 120 + "| total |"
+    index = decontamination.PassageIndex.of([(1, rule), (2, table), (3, "-" * 11)])
+    text = "-" * 2_000_000 + table + "-" * 1_000_000
+    (part,) = text_slices(pa.array([text]))
+    found = decontamination.passages_in(part, index)
+    assert [f[2:] for f in found if f[1] == 2] == [(2_000_000, 2_000_000 + len(table), 0)]
+    rules = [f[2:] for f in found if f[1] == 1]
+    # Only beside the table and at the end of the text are there too few dashes for a passage without edits.
+    assert all(edits == 0 or min(abs(start - 2_000_000), len(text) - start) < 400 for start, _, edits in rules)
+    # One passage after the other, each within a band's width of the one before, except where the table stands.
+    gaps = [start - end for (_, end, _), (start, _, _) in zip(rules, rules[1:], strict=False)]
+    assert min(gaps) >= 0 and sum(gap > 20 for gap in gaps) <= 1 and sum(gaps) < 300_000
+
+
 def test_benchmark_passages_are_found_with_edits(spark, odd_docs, odd_texts):
     passage = odd_texts[11][5000:5300]
     edited = passage[:100] + "#" + passage[101:200] + passage[202:]

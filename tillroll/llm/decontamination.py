@@ -7,10 +7,17 @@ are counted in diagonal bands that overlap by half, only bands with enough
 of them are kept, and each kept region is aligned with the passage inside
 its band to get the exact number of edits. Case and kind of white space
 don't count.
+
+A gram that a passage repeats, as a line of dashes does, counts once for each
+place in the text, in all bands between its first and its last place in the
+passage. That may keep more regions than needed, never fewer, and the work
+grows with the text alone. Long texts are searched in overlapping pieces of
+``PIECE_BYTES``, so a task needs little more memory for them than the text itself.
 """
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +33,8 @@ Q = 12
 EDIT_SHARE = 0.05
 # Passages are searched in blocks of this many bytes, so what a task holds doesn't grow with their number.
 BLOCK_BYTES = 4_000_000
+PIECE_BYTES = 1 << 20
+KNOWN_WINDOWS = 1_000  # regions of a passage whose alignment is remembered
 _TABLE_BITS = 20
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A") : ord("Z") + 1] += 32
@@ -50,13 +59,14 @@ def edit_budget(length: int) -> int:
 
 @dataclass
 class PassageIndex:
-    """Grams of a block of passages, sorted, with the passage and place each comes from."""
+    """Distinct grams of each passage of a block, sorted, with their first and last place in it."""
 
     ids: list[int]
     passages: list[np.ndarray]
     grams: np.ndarray
     owner: np.ndarray
-    place: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
     present: np.ndarray
     lengths: np.ndarray
     budgets: np.ndarray
@@ -67,15 +77,19 @@ class PassageIndex:
         kept = [(i, _FOLD[np.frombuffer(t.encode(), np.uint8)]) for i, t in items if t and len(t.encode()) >= Q]
         grams = [_grams(p) for _, p in kept]
         everything = np.concatenate([*grams, np.zeros(0, np.uint64)])
-        order = np.argsort(everything, kind="stable")
         owner = np.repeat(np.arange(len(kept)), [len(g) for g in grams])
         place = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, int)])
+        order = np.argsort(everything, kind="stable")  # equal grams stay in the order of passage and place
+        ranked, holder = everything[order], owner[order]
+        new = np.ones(len(order) + 1, dtype=bool)
+        new[1:-1] = (ranked[1:] != ranked[:-1]) | (holder[1:] != holder[:-1])
+        first, last = place[order][new[:-1]], place[order][new[1:]]
         present = np.zeros(1 << _TABLE_BITS, dtype=bool)
         present[everything >> np.uint64(64 - _TABLE_BITS)] = True
         lengths = np.array([len(p) for _, p in kept], dtype=np.int64)
         budgets = np.array([edit_budget(n) for n in lengths], dtype=np.int64)
         ids, passages = [i for i, _ in kept], [p for _, p in kept]
-        return PassageIndex(ids, passages, everything[order], owner[order], place[order], present, lengths, budgets)
+        return PassageIndex(ids, passages, ranked[new[:-1]], holder[new[:-1]], first, last, present, lengths, budgets)
 
 
 def _least_edits(passage: np.ndarray, window: np.ndarray) -> tuple[int, int]:
@@ -96,10 +110,11 @@ def _least_edits(passage: np.ndarray, window: np.ndarray) -> tuple[int, int]:
     return int(cost[k]), len(passage) + k
 
 
-def aligned(passage: np.ndarray, text: np.ndarray, diagonal: int, width: int) -> tuple[int, int, int]:
+def aligned(passage: np.ndarray, text: np.ndarray, diagonal: int, width: int, known: dict[bytes, tuple[int, int, int]]) -> tuple[int, int, int]:
     """Least edits between ``passage`` and a piece of ``text`` that begins within ``width`` of ``diagonal``.
 
     Returns the edits and the piece's start and end. Beyond the ends of the text no byte matches.
+    ``known`` keeps the results for this passage, since repetitive texts look alike in many places.
     """
     first = diagonal - width
     window = np.full(len(passage) + 2 * width, 256, dtype=np.int16)
@@ -108,47 +123,78 @@ def aligned(passage: np.ndarray, text: np.ndarray, diagonal: int, width: int) ->
     verbatim = text[low:high].tobytes().find(passage.tobytes())
     if verbatim >= 0:
         return 0, low + verbatim, low + verbatim + len(passage)
-    edits, end = _least_edits(passage, window[: len(passage) + 2 * width])
-    _, length = _least_edits(passage[::-1], np.append(window[:end][::-1], np.full(2 * width + len(passage), 256))[: len(passage) + 2 * width])
-    return edits, max(first + end - length, 0), min(first + end, len(text))
-
-
-def passages_in(part: TextSlice, index: PassageIndex) -> list[tuple[int, int, int, int, int]]:
-    """``(row, passage id, start, end, edits)`` of each passage found in the texts of a slice, in bytes."""
-    data = _FOLD[part.data]
+    seen = window.tobytes()
+    if seen not in known:
+        if len(known) >= KNOWN_WINDOWS:
+            known.clear()
+        edits, end = _least_edits(passage, window)
+        _, length = _least_edits(passage[::-1], np.append(window[:end][::-1], np.full(2 * width + len(passage), 256))[: len(window)])
+        known[seen] = edits, end - length, end
+    edits, start, end = known[seen]
+    return edits, max(first + start, 0), min(first + end, len(text))
+
+
+def _likely_bands(data: np.ndarray, begin: int, index: PassageIndex) -> np.ndarray:
+    """Bands with enough shared grams in a piece of text that begins at ``begin``: ``passage << 40 | band``."""
     grams = _grams(data)
     at = np.flatnonzero(index.present[grams >> np.uint64(64 - _TABLE_BITS)])
     low, high = (np.searchsorted(index.grams, grams[at], side=s) for s in ("left", "right"))
     counts = high - low
     at, low, counts = at[counts > 0], low[counts > 0], counts[counts > 0]
     if not len(at):
-        return []
+        return np.zeros(0, np.int64)
     hits = np.repeat(low - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts) + np.arange(counts.sum())
     owner = index.owner[hits]
-    budgets, lengths = index.budgets, index.lengths
-    diagonal = np.repeat(at, counts) - index.place[hits] + int(lengths.max())  # from 0 on
-    half = budgets[owner] + 1
-    band = diagonal // half
-    keys = np.concatenate([owner << 40 | band, owner << 40 | np.maximum(band - 1, 0)])
-    bands, shared = np.unique(keys, return_counts=True)
-    owners = bands >> 40
-    enough = shared >= np.maximum(lengths[owners] - Q + 1 - budgets[owners] * Q, 1)
+    diagonal = np.repeat(at, counts) + begin + int(index.lengths.max())  # from 0 on
+    half = index.budgets[owner] + 1
+    # Band b holds the diagonals from b * half to (b + 2) * half. Each hit counts from its first band to its last.
+    enters = owner << 40 | np.maximum((diagonal - index.last[hits]) // half - 1, 0)
+    leaves = owner << 40 | ((diagonal - index.first[hits]) // half + 1)
+    keys = np.concatenate([enters, leaves])
+    order = np.argsort(keys)
+    keys, shared = keys[order], np.cumsum(np.where(order < len(enters), 1, -1))
+    final = np.append(keys[1:] != keys[:-1], True)
+    keys, shared = keys[final], shared[final]
+    owners = keys >> 40
+    enough = np.flatnonzero(shared >= np.maximum(index.lengths[owners] - Q + 1 - index.budgets[owners] * Q, 1))
+    widths = keys[np.minimum(enough + 1, len(keys) - 1)] - keys[enough]
+    return np.repeat(keys[enough] - np.concatenate([[0], np.cumsum(widths)[:-1]])[: len(widths)], widths) + np.arange(widths.sum())
+
+
+def passages_in(part: TextSlice, index: PassageIndex) -> list[tuple[int, int, int, int, int]]:
+    """``(row, passage id, start, end, edits)`` of each passage found in the texts of a slice, in bytes."""
+    if not index.ids:
+        return []
+    data = _FOLD[part.data]
+    longest = int(index.lengths.max())
+    overlap = longest + int(index.budgets.max())
+    bands = [_likely_bands(data[k : k + PIECE_BYTES + overlap], k, index) for k in range(0, len(data), PIECE_BYTES)]
     found: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
-    for key, item in zip(bands[enough].tolist(), owners[enough].tolist(), strict=True):
-        passage, budget = index.passages[item], int(budgets[item])
-        begin = (key & ((1 << 40) - 1)) * (budget + 1) - int(lengths.max()) + budget + 1  # middle of the band
+    known: tuple[int, dict] = (-1, {})  # bands come sorted by passage
+    verbatim: dict[tuple[int, int], int] = {}  # where the last passage without edits ends
+    for key in np.unique(np.concatenate([*bands, np.zeros(0, np.int64)])).tolist():
+        item = key >> 40
+        if item != known[0]:
+            known = item, {}
+        passage, budget = index.passages[item], int(index.budgets[item])
+        begin = (key & ((1 << 40) - 1)) * (budget + 1) - longest + budget + 1  # middle of the band
         # The text that holds the middle of the region.
         row = int(np.searchsorted(part.offsets, min(max(begin + len(passage) // 2, 0), len(data) - 1), side="right")) - 1
-        text = data[part.offsets[row] : part.offsets[row + 1]]
-        edits, start, end = aligned(passage, text, begin - int(part.offsets[row]), 2 * budget + 1)
+        begin, width = begin - int(part.offsets[row]), 2 * budget + 1
+        if begin + 2 * width < verbatim.get((row, item), 0):
+            continue  # whatever begins here overlaps a passage without edits, which counts before it
+        edits, start, end = aligned(passage, data[part.offsets[row] : part.offsets[row + 1]], begin, width, known[1])
         if edits <= budget:
             found.setdefault((row, item), []).append((edits, start, end))
+            if not edits and start >= verbatim.get((row, item), 0):
+                verbatim[row, item] = end
     out = []
     for (row, item), regions in found.items():
         taken: list[tuple[int, int]] = []
         for edits, start, end in sorted(regions):  # bands overlap: of regions that do, the best counts
-            if all(end <= a or b <= start for a, b in taken):
-                taken.append((start, end))
+            k = bisect(taken, (start, end))
+            if (not k or taken[k - 1][1] <= start) and (k == len(taken) or end <= taken[k][0]):
+                taken.insert(k, (start, end))
                 out.append((row, index.ids[item], start, end, edits))
     return sorted(out)
 
