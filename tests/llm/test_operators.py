@@ -213,6 +213,15 @@ def test_number_permutation_is_one_to_one(spark):
     assert sorted(r.m for r in moved) == list(range(7 * 31)) != [r.m for r in moved]
 
 
+def test_repeats_of_texts_that_share_an_id(spark, odd_texts):
+    """Each text loses its own repeats, whatever other texts have its id, or none."""
+    passage = odd_texts[1][:600]
+    texts = [(1, "x" + passage), (1, "short"), (None, passage + "y"), (None, None), (2, "z" * 399)]
+    found = repeats.without_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    kept = sorted(((r.doc_id or 0), bytes(r.kept)) for r in found)
+    assert kept == [(0, b""), (0, b"y"), (1, b"short"), (1, b"x"), (2, b"z" * 399)]
+
+
 def test_passages_in_long_repetitive_texts():
     """A line of three million dashes is searched piece by piece, and passages with dashes are found in it."""
     rule, table = "-" * 200, "| a | b |" + "-" * 120 + "| total |"
