@@ -155,3 +155,21 @@ def test_processing_job_logs_the_input_profile(spark, odd_dir, caplog):
     expected = {r["column_name"]: r["missing"] for r in missing_value_profile(source).collect()}
     assert logged == expected
     assert written.count() == process_transactions(source).count()
+
+
+def test_a_rerun_replaces_the_published_table_and_a_stopped_one_leaves_it(spark, odd_dir):
+    import tempfile
+
+    from tillroll.plans.processing import published_transactions, run_processing_job
+    from tillroll.sources.tables import read_table
+
+    source, root = read_table(spark, odd_dir, "txn_feed"), tempfile.mkdtemp(prefix="run-")
+    first = {tuple(r) for r in run_processing_job(spark, source, root).collect()}
+    run_processing_job(spark, source, root)
+    assert {tuple(r) for r in published_transactions(spark, root).collect()} == first
+    stops = F.when(F.col("city").isNotNull(), F.raise_error(F.lit("stopped"))).otherwise(F.col("product_name"))
+    with pytest.raises(Exception, match="stopped"):
+        run_processing_job(spark, source.withColumn("product_name", stops), root)
+    assert {tuple(r) for r in published_transactions(spark, root).collect()} == first
+    run_processing_job(spark, source.where("city is null"), root)
+    assert published_transactions(spark, root).count() < len(first)

@@ -9,9 +9,11 @@ import pytest
 from local import data_root
 from pyspark.sql import functions as F
 
+from tillroll.operators import customers
 from tillroll.plans import kept_models, live, modelling, streams
 from tillroll.plans.processing import processed_transactions
-from tillroll.sources.tables import read_table
+from tillroll.sources import models
+from tillroll.sources.tables import published_path, read_table
 from tillroll.streaming import deliveries
 
 
@@ -33,10 +35,47 @@ def test_kept_segments_place_the_same_customers_alike(spark, odd_dir):
     kept_models.keep_segments(sales, folder)
     kept = {tuple(r) for r in kept_models.nearest_segments(sales, folder).collect()}
     assert kept == {tuple(r) for r in modelling.customer_segments(spark, odd_dir).collect()}
-    summary = spark.read.parquet(f"{folder}/summary")
+    summary = models.kept_table(spark, folder, "summary")
     assert summary.agg(F.sum("customer_count")).first()[0] == len(kept)
 
 
+@pytest.mark.parametrize("job, name", [
+    (modelling.churn_logistic_regression, modelling.LOGISTIC_MODEL), (modelling.churn_random_forest, modelling.FOREST_MODEL),
+])
+def test_fitted_classifiers_are_kept_and_score_alike(spark, odd_dir, job, name):
+    scores = {tuple(r)[:4]: r.probability for r in job(spark, odd_dir).collect()}
+    rows = modelling.train_test_split(spark, odd_dir).where("split = 'test' and recency_days is not null")
+    kept = models.kept_model(spark, published_path(spark, name)).transform(rows)
+    found = {tuple(r)[:4]: float(r.probability[1]) for r in kept.select(*customers.ACTIVITY_KEYS, "probability").collect()}
+    assert found == {k: pytest.approx(v, abs=1e-6) for k, v in scores.items() if v is not None} and found
+
+
+def test_the_comparison_keeps_models_importances_and_labels(spark, odd_dir):
+    quality = modelling.churn_model_comparison(spark, odd_dir).collect()
+    root = published_path(spark, modelling.COMPARED_MODELS)
+    assert sorted(map(tuple, models.kept_table(spark, root, "quality").collect())) == sorted(map(tuple, quality))
+    importances = {r.feature: r.importance for r in models.kept_table(spark, root, "importances").collect()}
+    assert importances == {r.feature: pytest.approx(r.importance, abs=1e-6) for r in modelling.feature_importance(spark, odd_dir).collect()}
+    labels = {r.churn: r["count"] for r in models.kept_table(spark, root, "labels").collect()}
+    assert labels == {r.churn: r["count"] for r in modelling.churn_summary(spark, odd_dir).collect()}
+    for name in ("logistic_regression", "random_forest"):
+        assert models.kept_model(spark, root, name).stages
+
+
+def test_a_save_that_stops_leaves_the_last_model_in_use(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="run-")
+    with pytest.raises(ValueError):
+        models.kept_model(spark, root)
+    one = spark.range(3)
+    models.keep_models(spark, root, {}, {"rows": one})
+    failing = spark.range(1).select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        models.keep_models(spark, root, {}, {"rows": spark.range(9), "more": failing})
+    assert models.kept_table(spark, root, "rows").count() == 3
+    models.keep_models(spark, root, {}, {"rows": spark.range(5)})
+    assert models.kept_table(spark, root, "rows").count() == 5
+
+
 def test_forecast_ranks_customers_who_stop(spark):
     sales = processed_transactions(spark, os.path.join(data_root(), "sf0.1"))
     found = kept_models.forecast_churn(sales, tempfile.mkdtemp(prefix="run-"))

@@ -14,12 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll import schema as S
 from tillroll.operators import metrics, reports
 from tillroll.operators.enrichment import coerce_types
-from tillroll.plans.processing import process_transactions
+from tillroll.plans.processing import process_transactions, published_transactions
 from tillroll.sources import landing
-from tillroll.sources.tables import latest_version, read_version, write_next_version
+from tillroll.sources.tables import latest_version, write_next_version
 
 
 def process_exports(spark: SparkSession, exports: str, warehouse: str) -> None:
@@ -32,10 +31,7 @@ def process_exports(spark: SparkSession, exports: str, warehouse: str) -> None:
 
 def stored_transactions(spark: SparkSession, warehouse: str) -> DataFrame:
     """The processed table as last published in ``warehouse``."""
-    version = latest_version(spark, f"{warehouse}/processed")
-    if version is None:
-        raise ValueError(f"no processed table in {warehouse}")
-    return read_version(spark, f"{warehouse}/processed", version, S.PROCESSED_SCHEMA)
+    return published_transactions(spark, f"{warehouse}/processed")
 
 
 def startup_reports(sales: DataFrame) -> DataFrame:

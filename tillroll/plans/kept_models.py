@@ -21,6 +21,7 @@ from tillroll.operators.customers import ACTIVITY_KEYS
 from tillroll.operators.evaluation import area_under_roc, weighted_f1
 from tillroll.plans.live import arrivals_upsert
 from tillroll.plans.processing import processed_transactions
+from tillroll.sources.models import keep_models, kept_model
 from tillroll.sources.tables import checkpointed, new_work_path
 
 INACTIVITY_DAYS = (30, 60, 120)
@@ -31,8 +32,8 @@ FORECAST_DAYS = 60
 def keep_churn_model(processed: DataFrame, folder: str) -> None:
     """Fit the logistic churn model on processed sales and save it with its feature preparation in ``folder``."""
     prepared = features.prepare_churn_features(customers.labelled_customers(processed))
-    model = churn.fit_logistic_regression(prepared)
-    PipelineModel(stages=[*prepared.model.stages, model]).write().overwrite().save(folder)
+    model = churn.scoring_pipeline(churn.fit_logistic_regression(prepared), prepared)
+    keep_models(processed.sparkSession, folder, {"model": model})
 
 
 def churn_scores(processed: DataFrame, folder: str) -> DataFrame:
@@ -40,7 +41,7 @@ def churn_scores(processed: DataFrame, folder: str) -> DataFrame:
 
     Customers without a dated sale have no recency, so their scores are NULL.
     """
-    model = PipelineModel.load(folder)
+    model = kept_model(processed.sparkSession, folder)
     activity = customers.customer_recency(customers.customer_activity(processed), customers.latest_date(processed))
     activity = checkpointed(activity)
     keep = [*ACTIVITY_KEYS, "total_transactions", "total_purchase_amount", "recency_days"]
@@ -65,13 +66,13 @@ def keep_segments(processed: DataFrame, folder: str) -> None:
     """Segment the customers of processed sales, and save scaler, centroids and a summary per segment in ``folder``."""
     standardized = features.standardize_segment_features(checkpointed(customers.segment_features(processed)))
     fitted = segments.fit_segments(standardized.rows)
-    PipelineModel(stages=[*standardized.model.stages, fitted.model]).write().overwrite().save(f"{folder}/model")
-    segments.segment_summary(fitted.rows).write.mode("overwrite").parquet(f"{folder}/summary")
+    model = PipelineModel(stages=[*standardized.model.stages, fitted.model])
+    keep_models(processed.sparkSession, folder, {"model": model}, {"summary": segments.segment_summary(fitted.rows)})
 
 
 def nearest_segments(processed: DataFrame, folder: str) -> DataFrame:
     """``customer_id, cluster``: the segment kept in ``folder`` whose centroid is nearest, the lower number on a tie."""
-    *scaling, kmeans = PipelineModel.load(f"{folder}/model").stages
+    *scaling, kmeans = kept_model(processed.sparkSession, folder).stages
     rows = PipelineModel(stages=scaling).transform(customers.segment_features(processed))
     centroids = sorted(c.tolist() for c in kmeans.clusterCenters())
     z = vector_to_array(F.col("z"))

@@ -4,10 +4,14 @@ Customer rows are derived from the processed sales with the default churn
 rule (60 days, 50 transactions, exact median spend) and split 70/30 by a
 salted hash of the customer id. Deterministic steps have DuckDB statements
 (``*_SQL``); fitted models are checked by their quality laws instead.
+
+Jobs that fit a model keep it, with its feature preparation, at its fixed place
+below the shared work folder (``published_path``). ``sources.models`` loads it.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +21,14 @@ from tillroll.operators.customers import ACTIVITY_KEYS
 from tillroll.operators.evaluation import area_under_roc, weighted_f1 as weighted_f1_of
 from tillroll.operators.features import as_array
 from tillroll.plans.processing import processed_sql, processed_transactions
-from tillroll.sources.tables import checkpointed
+from tillroll.sources.models import keep_models
+from tillroll.sources.tables import checkpointed, published_path
+
+PREPARATION = "churn-preparation"
+LOGISTIC_MODEL = "churn-logistic-regression"
+FOREST_MODEL = "churn-random-forest"
+COMPARED_MODELS = "churn-comparison"
+SEGMENTS = "customer-segments"
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,21 +164,29 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_feature_prep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per customer row: split, churn label and scaled features ready for model fitting."""
+    """Per customer row: split, churn label and scaled features ready for model fitting.
+
+    The fitted preparation is kept as ``PREPARATION``, to prepare new customers alike.
+    """
     prepared = _prepared(spark, data_dir)
+    keep_models(spark, published_path(spark, PREPARATION), {"model": prepared.model})
     return prepared.rows.select(*ACTIVITY_KEYS, "split", "churn", as_array("scaled_features"))
 
 
 def churn_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-split churn probabilities and predictions of the logistic regression."""
+    """Test-split churn probabilities and predictions of the logistic regression, which is kept as ``LOGISTIC_MODEL``."""
     prepared = _prepared(spark, data_dir)
-    return churn.test_scores(churn.fit_logistic_regression(prepared), prepared)
+    model = churn.fit_logistic_regression(prepared)
+    keep_models(spark, published_path(spark, LOGISTIC_MODEL), {"model": churn.scoring_pipeline(model, prepared)})
+    return churn.test_scores(model, prepared)
 
 
 def churn_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-split churn probabilities and predictions of the random forest."""
+    """Test-split churn probabilities and predictions of the random forest, which is kept as ``FOREST_MODEL``."""
     prepared = _prepared(spark, data_dir)
-    return churn.test_scores(churn.fit_random_forest(prepared), prepared)
+    model = churn.fit_random_forest(prepared)
+    keep_models(spark, published_path(spark, FOREST_MODEL), {"model": churn.scoring_pipeline(model, prepared)})
+    return churn.test_scores(model, prepared)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,8 +264,19 @@ def score_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test AUC and weighted F1 of logistic regression and random forest on one split."""
-    table, _ = churn.compare_models(spark, _prepared(spark, data_dir))
+    """Test AUC and weighted F1 of logistic regression and random forest on one split.
+
+    Both models are kept as ``COMPARED_MODELS``, with this table as ``quality``, the feature importances of
+    the logistic model as ``importances`` and the test customers' means per label as ``labels``.
+    """
+    prepared = _prepared(spark, data_dir)
+    table, reports = churn.compare_models(spark, prepared)
+    models = {r.name: churn.scoring_pipeline(r.model, prepared) for r in reports}
+    keep_models(spark, published_path(spark, COMPARED_MODELS), models, {
+        "quality": table,
+        "importances": churn.feature_importance(spark, reports[0].model, prepared),
+        "labels": churn.churn_summary(prepared.rows),
+    })
     return table
 
 
@@ -283,8 +313,14 @@ SELECT customer_id,
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's segment among three k-means clusters of standardized features."""
-    seg = segments.fit_segments(_standardized(spark, data_dir).rows)
+    """Each customer's segment among three k-means clusters of standardized features.
+
+    Scaler and centroids are kept as ``SEGMENTS``, with a ``summary`` per segment.
+    """
+    standardized = _standardized(spark, data_dir)
+    seg = segments.fit_segments(standardized.rows)
+    model = PipelineModel(stages=[*standardized.model.stages, seg.model])
+    keep_models(spark, published_path(spark, SEGMENTS), {"model": model}, {"summary": segments.segment_summary(seg.rows)})
     return seg.rows.select("customer_id", "cluster")
 
 

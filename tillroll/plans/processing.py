@@ -2,8 +2,9 @@
 
 ``processed_transactions`` is the lazy plan every report starts from. The
 job functions add what a production run needs around it: profiles of the
-input and output, and an overwrite of the processed table so a rerun
-replaces the previous result instead of adding to it.
+input and output, and a processed table at a fixed place. A run writes the
+table's next version, which readers see once it is complete. So a rerun
+replaces the previous result, and one that stops leaves it readable.
 
 The ``*_SQL`` constants state the same results in DuckDB SQL over the raw
 tables; the tests compare the Spark jobs with them.
@@ -35,7 +36,7 @@ from tillroll.operators.profiling import (
     numeric_summary,
 )
 from tillroll.sources.sinks import read_typed_csv, write_table
-from tillroll.sources.tables import new_work_path, read_table
+from tillroll.sources.tables import latest_version, next_version_path, published_path, read_table
 
 log = logging.getLogger(__name__)
 
@@ -83,24 +84,33 @@ def typed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return coerce_types(read_table(spark, data_dir, "txn_text"))
 
 
+def published_transactions(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """The processed table as last published at ``root``, in the format it was written in."""
+    version = latest_version(spark, root)
+    if version is None:
+        raise ValueError(f"no processed table in {root}")
+    path = f"{root}/version={version}"
+    if fmt == "csv":
+        return read_typed_csv(spark, path, S.PROCESSED_SCHEMA)
+    return spark.read.schema(S.PROCESSED_SCHEMA).format(fmt).load(path)
+
+
 def run_processing_job(
     spark: SparkSession, source: DataFrame, output_path: str, fmt: str = "parquet"
 ) -> DataFrame:
     """Profile ``source``, process it, write the processed table, profile the result.
 
     The missing-value profile of the input is one aggregation (a single
-    scan for all columns). The table at ``output_path`` is replaced, so a
-    rerun yields the same table. Profiles are small aggregates and are
+    scan for all columns). The table at ``output_path`` is replaced by its
+    next version, so a rerun yields the same table. Earlier versions stay
+    for readers that have begun. Profiles are small aggregates and are
     logged; the written table is returned, read back, so later steps start
     from storage rather than replaying the cleaning lineage.
     """
     for column, count in source.agg(*missing_value_counts(source)).first().asDict().items():
         log.info("missing %s: %d", column, count)
-    write_table(process_transactions(source), output_path, fmt=fmt)
-    if fmt == "csv":
-        processed = read_typed_csv(spark, output_path, S.PROCESSED_SCHEMA)
-    else:
-        processed = spark.read.schema(S.PROCESSED_SCHEMA).format(fmt).load(output_path)
+    write_table(process_transactions(source), next_version_path(spark, output_path), fmt=fmt)
+    processed = published_transactions(spark, output_path, fmt)
     for row in numeric_summary(processed).collect():
         log.info("summary %s", row.asDict())
     for row in count_by_customer_type(processed).collect():
@@ -111,11 +121,11 @@ def run_processing_job(
 def transaction_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, validate and enrich ``txn_feed`` and write the processed table.
 
-    The table is written to a fresh folder below ``spark.checkpoint.dir``
-    and returned as read back from there.
+    The table is published as ``processed`` below ``spark.checkpoint.dir``,
+    in place of the one before, and returned as read back from there.
     """
     source = read_table(spark, data_dir, "txn_feed")
-    return run_processing_job(spark, source, new_work_path(spark, "processed"))
+    return run_processing_job(spark, source, published_path(spark, "processed"))
 
 
 def landing_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +136,7 @@ def landing_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     copy through the deduplication.
     """
     typed = typed_landing(spark, data_dir).select(*S.TRANSACTION_COLUMNS)
-    return run_processing_job(spark, typed, new_work_path(spark, "processed-from-landing"))
+    return run_processing_job(spark, typed, published_path(spark, "processed-from-landing"))
 
 
 def processed_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +147,7 @@ def processed_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     equals the Parquet-backed processed table.
     """
     source = read_table(spark, data_dir, "txn_feed")
-    return run_processing_job(spark, source, new_work_path(spark, "processed-csv"), fmt="csv")
+    return run_processing_job(spark, source, published_path(spark, "processed-csv"), fmt="csv")
 
 
 # DuckDB statement of the processed table over a transaction relation named

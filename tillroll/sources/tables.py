@@ -58,6 +58,11 @@ def new_work_path(spark: SparkSession, label: str) -> str:
     return f"{shared_work_dir(spark)}/tillroll/{label}-{uuid.uuid4().hex}"
 
 
+def published_path(spark: SparkSession, name: str) -> str:
+    """The fixed place of the published table or model ``name``, the same for every run of a session's work folder."""
+    return f"{shared_work_dir(spark)}/tillroll/published/{name}"
+
+
 def stream_path(data_dir: str, name: str) -> str:
     """Path pattern for streaming table ``name``: matches a single Parquet file or a folder of them.
 
@@ -111,6 +116,12 @@ def read_version(spark: SparkSession, root: str, version: int, schema) -> DataFr
     return spark.read.schema(schema).parquet(f"{root}/version={version}")
 
 
+def next_version_path(spark: SparkSession, root: str) -> str:
+    """Folder of the version after the newest committed one at ``root``. One writer at a time may use it."""
+    newest = latest_version(spark, root)
+    return f"{root}/version={0 if newest is None else newest + 1}"
+
+
 def write_next_version(df: DataFrame, root: str, previous: int | None) -> int:
     """Write ``df`` as the version after ``previous``, in one job commit; return its number.
 
