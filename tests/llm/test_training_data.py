@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from collections import Counter
@@ -67,6 +68,8 @@ def test_alignment_equals_brute_force(spark, odd_docs, odd_texts):
     found = alignment.with_link_counts(alignment.aligned(rows, FIRST, SECOND)).collect()
     assert {r.doc_id: (r.n_a, r.n_b, r.n_groups, r.n_links, r.groups, r.n_best, r.count_sum) for r in found} == expected
     assert not expected[51][0] and expected[1][0]
+    digests = {r.doc_id: r.groups for r in alignment.aligned(rows, FIRST, SECOND, digest=True).collect()}
+    assert digests == {i: hashlib.sha256(e[4].encode()).hexdigest() if e[4] else "" for i, e in expected.items()}
 
 
 def test_long_groups_are_linked_without_listing_every_pair():

@@ -6,17 +6,12 @@ linked with each other. Most groups hold one token of each, with equal bytes.
 For those, an array fixed beforehand gives the second id for the first, so they
 are counted in vectors as long as the vocabulary. Only pairs of other tokens
 are shuffled.
-
-Neither tokenizer has a token that goes on after white space begins. So a text
-is parted before each space that follows a visible character, and a worker
-keeps the ids of parts that it has seen.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
-import re
-from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -30,8 +25,6 @@ from tillroll.llm.graph import with_figures, written
 from tillroll.sources.tables import read_table
 
 PIECES = "piece_bpe_32k.model"
-_CACHED_PARTS = 500_000
-_PART = re.compile(r"(?<=\S) ")
 _IDS = 1 << 16  # more than either vocabulary has
 _ARRAYS = ["same", "same_times", "pairs", "pairs_times"]
 
@@ -45,7 +38,6 @@ class Aligner:
         self._first = ChunkEncoder(vocabulary)
         self._second = SentencePieceProcessor(model_file=pieces)
         names = [self._second.id_to_piece(i) for i in range(self._second.get_piece_size())]
-        self._space = self._second.piece_to_id("▁")
         self._second_bytes = [
             bytes([int(n[3:5], 16)]) if self._second.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)
         ]
@@ -59,54 +51,44 @@ class Aligner:
         for i, b in self._first.token_bytes.items():
             self._lengths[0][i] = len(b)
             self.same[i] = by_bytes.get(b, -1)
-        self._parts: dict[str, tuple[bytes, bytes] | None] = {}
-
-    def _encode(self, parts: list[str]) -> None:
-        """Keep the ids of parts that begin with a space, or None where tokens don't give a part's bytes back."""
-        for part, second in zip(parts, self._second.encode([p[1:] for p in parts], num_threads=1), strict=True):
-            data = part.encode()
-            second = second or [self._space]  # the model gives an empty text no tokens, a last space one
-            first = self._first.plain_ids(data)
-            kept = self._first.decode(first) == data == b"".join(map(self._second_bytes.__getitem__, second))
-            self._parts[part] = (array("H", first).tobytes(), array("H", second).tobytes()) if kept else None
 
     def ids(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """Token ids of space and text by both tokenizers, or None for an empty text or one that they don't keep."""
         if not text:
             return None
-        parts = _PART.split(" " + text)
-        parts = [parts[0], *(" " + p for p in parts[1:])]
-        if len(self._parts) > _CACHED_PARTS:
-            self._parts = {}
-        new = [p for p in set(parts) if p not in self._parts]
-        if new:
-            self._encode(new)
-        found = [self._parts[p] for p in parts]
-        if None in found:
+        data = (" " + text).encode()
+        second = self._second.encode(text)
+        if b"".join(map(self._second_bytes.__getitem__, second)) != data:
             return None
-        return tuple(np.frombuffer(b"".join(side), np.uint16).astype(np.int64) for side in zip(*found, strict=True))
+        # The first vocabulary has a token for every byte and changes none.
+        return np.array(self._first.plain_ids(data), np.int64), np.array(second, np.int64)
 
     def align(self, text: str) -> dict:
-        """Groups and links of one text. ``groups`` reads ``a1,a2|b1;a3|b2,b3``, with the ids in text order."""
+        """Groups and links of one text. ``groups`` reads ``a1,a2|b1;a3|b2,b3`` in bytes, with the ids in text order."""
         ids = self.ids(text)
         if ids is None:
-            return dict.fromkeys(["n_a", "n_b", "n_groups", "n_links"], 0) | {"groups": ""} | {c: [] for c in _ARRAYS}
+            return dict.fromkeys(["n_a", "n_b", "n_groups", "n_links"], 0) | {"groups": b""} | {c: [] for c in _ARRAYS}
         ends = [np.cumsum(lengths[i]) for lengths, i in zip(self._lengths, ids, strict=True)]
-        shared = np.intersect1d(*ends, assume_unique=True)
-        stops = [np.searchsorted(e, shared) + 1 for e in ends]
+        stops = []
+        for own, other in (ends, ends[::-1]):  # tokens that end where one of the other side does
+            marked = np.zeros(other[-1] + 1, bool)
+            marked[other] = True
+            stops.append(np.flatnonzero(marked[own]) + 1)
         sizes = [np.diff(s, prepend=0) for s in stops]
         links = sizes[0] * sizes[1]
+        single = links == 1
+        a, b = (i[s[single] - 1] for i, s in zip(ids, stops, strict=True))
         keys, times = [], []
-        small = links <= _IDS
-        # All pairs of a group's tokens, for all groups at once.
+        small = (links <= _IDS) & ~single
+        # All pairs of a group's tokens, for all groups of several tokens at once.
         group = np.repeat(np.flatnonzero(small), links[small])
         within = np.arange(len(group)) - np.repeat(np.cumsum(links[small]) - links[small], links[small])
-        a = ids[0][stops[0][group] - sizes[0][group] + within // sizes[1][group]]
-        b = ids[1][stops[1][group] - sizes[1][group] + within % sizes[1][group]]
-        found = np.unique(a * _IDS + b, return_counts=True)
+        more_a = ids[0][stops[0][group] - sizes[0][group] + within // sizes[1][group]]
+        more_b = ids[1][stops[1][group] - sizes[1][group] + within % sizes[1][group]]
+        found = np.unique(np.concatenate([a * _IDS + b, more_a * _IDS + more_b]), return_counts=True)
         keys.append(found[0])
         times.append(found[1])
-        for g in np.flatnonzero(~small):  # long groups hold few different tokens
+        for g in np.flatnonzero(links > _IDS):  # long groups hold few different tokens
             (a, n_a), (b, n_b) = (np.unique(i[s[g] - z[g] : s[g]], return_counts=True) for i, s, z in zip(ids, stops, sizes, strict=True))
             keys.append((a[:, None] * _IDS + b).ravel())
             times.append((n_a[:, None] * n_b).ravel())
@@ -116,17 +98,21 @@ class Aligner:
             np.add.at(time, at, np.concatenate(times))
         else:
             key, time = keys[0], times[0]
-        same = self.same[key // _IDS] == key % _IDS
+        a, b = key >> 16, key & (_IDS - 1)
+        same = self.same[a] == b
         return {
-            "n_a": len(ids[0]), "n_b": len(ids[1]), "n_groups": len(shared), "n_links": int(links.sum()), "groups": _written(ids, stops),
-            "same": key[same] // _IDS, "same_times": time[same], "pairs": key[~same], "pairs_times": time[~same],
+            "n_a": len(ids[0]), "n_b": len(ids[1]), "n_groups": len(stops[0]), "n_links": int(links.sum()), "groups": _written(ids, stops),
+            "same": a[same], "same_times": time[same], "pairs": key[~same], "pairs_times": time[~same],
         }
 
 
-_NAMES: list[str] = [f"{mark}{i}" for mark in ",;|" for i in range(_IDS)]
+@cache
+def _names() -> np.ndarray:
+    """Every id after each of three marks, as rows of ASCII bytes filled up with zeros."""
+    return np.array([f"{mark}{i}" for mark in ",;|" for i in range(_IDS)], "S6").view(np.uint8).reshape(-1, 6)
 
 
-def _written(ids: tuple[np.ndarray, np.ndarray], stops: list[np.ndarray]) -> str:
+def _written(ids: tuple[np.ndarray, np.ndarray], stops: list[np.ndarray]) -> bytes:
     """Groups as text: each id after the mark that parts it from the one before."""
     codes = [i.copy() for i in ids]
     for mark, (side, stop) in enumerate(zip(codes, stops, strict=True), start=1):
@@ -136,7 +122,8 @@ def _written(ids: tuple[np.ndarray, np.ndarray], stops: list[np.ndarray]) -> str
     group = [np.repeat(np.arange(len(s)), np.diff(s, prepend=0)) for s in stops]
     order[np.arange(len(codes[0])) + np.concatenate([[0], stops[1]])[group[0]]] = codes[0]
     order[np.arange(len(codes[1])) + stops[0][group[1]]] = codes[1]
-    return "".join(map(_NAMES.__getitem__, order.tolist()))[1:]
+    letters = _names()[order].ravel()
+    return letters[letters != 0].tobytes()[1:]
 
 
 @cache
@@ -148,13 +135,16 @@ def aligner(vocabulary: str, pieces: str) -> Aligner:
 _FIELDS = [("n_a", "long"), ("n_b", "long"), ("n_groups", "long"), ("n_links", "long"), ("groups", "string")]
 
 
-def aligned(docs: DataFrame, vocabulary: str, pieces: str) -> DataFrame:
+def aligned(docs: DataFrame, vocabulary: str, pieces: str, digest: bool = False) -> DataFrame:
     """Align the tokens of every text under a byte-level BPE vocabulary file and a sentencepiece model.
 
     Per document: ``doc_id``; the numbers of tokens ``n_a`` and ``n_b``, of groups and of links; ``groups`` as text;
     and the different linked id pairs with how often each is linked: pairs of equal bytes by their first id in
     ``same``, others as first id * 65536 + second id in ``pairs``. A text that is null or empty, or that a tokenizer
     doesn't give back byte for byte, has no tokens. Special tokens in a text are plain text.
+
+    The groups are a few times longer than their text. With ``digest``, ``groups`` is the SHA-256 of them in
+    hexadecimal, taken where they are made, and stays '' without tokens.
     """
     schema = ", ".join(["doc_id long", *(f"{n} {t}" for n, t in _FIELDS), *(f"{n} array<long>" for n in _ARRAYS)])
     arrow = pa.schema([("doc_id", pa.int64()), *((n, pa.int64()) for n, _ in _FIELDS[:4]), ("groups", pa.string()), *((n, pa.list_(pa.int64())) for n in _ARRAYS)])
@@ -165,6 +155,8 @@ def aligned(docs: DataFrame, vocabulary: str, pieces: str) -> DataFrame:
             for at in range(0, batch.num_rows, 200):
                 some = batch.slice(at, 200)
                 found = [both.align(t.as_py() or "") for t in some.column("text")]
+                for f in found:
+                    f["groups"] = hashlib.sha256(f["groups"]).hexdigest() if digest and f["groups"] else f["groups"].decode()
                 columns = [some.column("doc_id"), *(pa.array([f[c] for f in found], arrow.field(c).type) for c in arrow.names[1:])]
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
@@ -218,6 +210,6 @@ def with_link_counts(documents: DataFrame) -> DataFrame:
 def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token alignment of every text of ``documents``, with a digest of its groups."""
     folder = os.environ["TOKENIZER_DIR"]
-    found = aligned(read_table(spark, data_dir, "documents"), os.path.join(folder, VOCABULARY), os.path.join(folder, PIECES))
-    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    return with_link_counts(found.withColumn("groups_sha256", digest).drop("groups"))
+    files = os.path.join(folder, VOCABULARY), os.path.join(folder, PIECES)
+    found = aligned(read_table(spark, data_dir, "documents"), *files, digest=True)
+    return with_link_counts(found.withColumnRenamed("groups", "groups_sha256"))
