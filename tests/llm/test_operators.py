@@ -144,10 +144,18 @@ def test_token_totals_follow_changes_and_ignore_repeated_batches(spark, odd_docs
     totals = token_totals.totals(spark, root).collect()
     assert sum(r.n_tokens for r in totals) == sum(before.values()) - before[1] - before[2] + 7
     assert sum(r.n_documents for r in totals) == len(before) - 1
+    token_totals.commit(token_totals.signed(rest, 1), root, 1)  # a complete batch is final
+    assert token_totals.totals(spark, root).collect() == totals
     token_totals.commit(token_totals.signed(rest, -1), root, 2)
     assert token_totals.totals(spark, root).isEmpty()
 
 
+def test_token_totals_of_no_documents(spark, no_docs):
+    root = tempfile.mkdtemp(prefix="run-")
+    token_totals.commit(token_totals.signed(token_totals.counted(no_docs, bpe.vocabulary_path(), "v1"), 1), root, 0)
+    assert token_totals.totals(spark, root).isEmpty()
+
+
 def test_pseudonyms_keep_format_links_and_other_text(spark):
     # Made up for this test; none of these belongs to anybody.
     texts = [

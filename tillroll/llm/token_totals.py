@@ -2,9 +2,10 @@
 
 Each batch of changes is a table of signed counts: a new document adds its
 tokens, a deleted one takes them off, and a recounted one does both. A batch
-is summed before it is stored, under its own id. Storing the same batch
-again replaces it with the same sums, so a repeated or restarted run never
-counts anything twice, and readers see only batches that are complete.
+is summed before it is stored, under its own id. A complete batch is final:
+storing it again changes nothing, so a repeated run never counts anything twice
+and readers never miss a batch that is being replaced. A batch that stopped
+half-way isn't read, and its next try replaces it.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.bpe import VOCABULARY, encoder, vocabulary_path
+from tillroll.llm.bpe import encoder
 from tillroll.llm.textbytes import text_slices
-from tillroll.sources.tables import committed_numbers, new_work_path, read_table
+from tillroll.sources.tables import committed_numbers
 
 GROUP = ["source", "lang", "tokenizer"]
 TOTALS = "source string, lang string, tokenizer string, n_documents long, n_tokens long"
@@ -53,7 +54,9 @@ def changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def commit(batch: DataFrame, root: str, number: int) -> None:
-    """Store the sums of a batch of signed changes as batch ``number``, replacing an earlier try of it."""
+    """Store the sums of a batch of signed changes as batch ``number``, unless that batch is complete already."""
+    if number in committed_numbers(batch.sparkSession, root, "batch"):
+        return
     sums = batch.groupBy(GROUP).agg(F.sum("n_documents").alias("n_documents"), F.sum("n_tokens").alias("n_tokens"))
     sums.where("n_documents != 0 or n_tokens != 0").write.mode("overwrite").parquet(f"{root}/batch={number}")
 
@@ -64,11 +67,3 @@ def totals(spark: SparkSession, root: str) -> DataFrame:
     rows = spark.read.schema(TOTALS).parquet(*folders) if folders else spark.createDataFrame([], TOTALS)
     sums = rows.groupBy(GROUP).agg(F.sum("n_documents").alias("n_documents"), F.sum("n_tokens").alias("n_tokens"))
     return sums.where("n_documents != 0 or n_tokens != 0")
-
-
-def document_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals after the first load of ``documents``, as one batch of inserts."""
-    root = new_work_path(spark, "token-totals")
-    docs = read_table(spark, data_dir, "documents")
-    commit(signed(counted(docs, vocabulary_path(), VOCABULARY.removesuffix(".json")), 1), root, 0)
-    return totals(spark, root)
