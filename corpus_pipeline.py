@@ -2,7 +2,7 @@
 
 ``STAGES`` lists the steps in order. Each takes ``(spark, docs, data_dir)``
 and returns the documents it keeps, with the columns of the ``documents``
-table; the last returns their token counts and digests. ``run`` applies
+table; the last returns their token ids, with counts and digests. ``run`` applies
 them, writing each result as a table in the shared work folder.
 """
 
@@ -39,8 +39,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the texts that are left."""
-    return bpe.encoded(docs, bpe.vocabulary_path())
+    """Encode the texts that are left, as token ids to train on."""
+    return bpe.encoded(docs, bpe.vocabulary_path(), with_ids=True)
 
 
 STAGES = [

@@ -140,31 +140,37 @@ def encoder(vocabulary: str) -> ChunkEncoder:
     return ChunkEncoder(vocabulary)
 
 
-def encoded(docs: DataFrame, vocabulary: str) -> DataFrame:
+def encoded(docs: DataFrame, vocabulary: str, with_ids: bool = False) -> DataFrame:
     """Encode and decode every text with a byte-level BPE vocabulary file that all workers can read.
 
     Per document: ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids
-    joined by commas) and ``decoded_sha256`` (of the text decoded from them).
+    joined by commas) and ``decoded_sha256`` (of the text decoded from them),
+    and ``ids``, the token ids themselves, if ``with_ids``.
     A null text counts as empty and has no tokens.
     """
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + (", ids array<int>" if with_ids else "")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(vocabulary)
         for batch in batches:
             for part in text_slices(batch.column("text")):
-                counts, ids_hashes, text_hashes = [], [], []
+                counts, ids_hashes, text_hashes, tokens = [], [], [], []
                 for a, b in zip(part.offsets[:-1].tolist(), part.offsets[1:].tolist(), strict=True):
                     data = part.data[a:b]
                     count, ids, decoded = bpe.encode(data.tobytes(), piece_bounds(data).tolist())
                     counts.append(count)
                     ids_hashes.append(hashlib.sha256(ids).hexdigest())
                     text_hashes.append(hashlib.sha256(decoded.decode(errors="replace").encode()).hexdigest())
+                    if with_ids:
+                        tokens.append(np.fromstring(ids, dtype=np.int32, sep=",") if ids else np.zeros(0, dtype=np.int32))
                 numbers = batch.column("doc_id").slice(part.start, part.stop - part.start).cast(pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [numbers, pa.array(counts, pa.int64()), pa.array(ids_hashes, pa.string()), pa.array(text_hashes, pa.string())],
-                    names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-                )
+                columns = {
+                    "doc_id": numbers, "n_tokens": pa.array(counts, pa.int64()),
+                    "ids_sha256": pa.array(ids_hashes, pa.string()), "decoded_sha256": pa.array(text_hashes, pa.string()),
+                }
+                if with_ids:
+                    columns["ids"] = pa.array(tokens, pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_pydict(columns)
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
