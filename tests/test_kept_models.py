@@ -10,6 +10,7 @@ from local import data_root
 from pyspark.sql import functions as F
 
 from tillroll.operators import customers
+from tillroll.operators.arrivals import mark_delivered
 from tillroll.plans import kept_models, live, modelling, streams
 from tillroll.plans.processing import processed_transactions
 from tillroll.sources import models
@@ -39,6 +40,25 @@ def test_kept_segments_place_the_same_customers_alike(spark, odd_dir):
     assert summary.agg(F.sum("customer_count")).first()[0] == len(kept)
 
 
+def _same(a, b) -> bool:
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_sales_before_and_after_deliveries_move_the_export_once(spark, odd_dir):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for tables too large to broadcast
+    try:
+        marked = mark_delivered(processed_transactions(spark, odd_dir), read_table(spark, odd_dir, "txn_arrivals"))
+        history, current = live.sales_before_and_after(spark, odd_dir)
+        # One exchange of the export and one of the log; then only the log is exchanged.
+        assert [df._jdf.queryExecution().executedPlan().toString().count("Exchange ") for df in (marked, history, current)] == [2, 0, 1]
+    finally:
+        spark.conf.set(threshold, before)
+    assert _same(history, processed_transactions(spark, odd_dir))
+    assert _same(current, live.arrivals_upsert(spark, odd_dir))
+
+
 @pytest.mark.parametrize("job, name", [
     (modelling.churn_logistic_regression, modelling.LOGISTIC_MODEL), (modelling.churn_random_forest, modelling.FOREST_MODEL),
 ])

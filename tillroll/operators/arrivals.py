@@ -68,6 +68,13 @@ def upsert_processed(processed: DataFrame, arrivals: DataFrame, rules) -> DataFr
     return kept.unionByName(rules(latest).select(*processed.columns))
 
 
+def mark_delivered(processed: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Processed sales plus ``delivered``: whether the delivery log holds a version of the transaction."""
+    latest = arrivals.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
+    marked = processed.join(latest.withColumn("delivered", F.lit(True)), "transaction_id", "left")
+    return marked.withColumn("delivered", F.coalesce("delivered", F.lit(False))).select(*processed.columns, "delivered")
+
+
 def arrival_lateness_profile(arrivals: DataFrame) -> DataFrame:
     """Per arrival slot: deliveries, late ones, worst lateness (s), re-deliveries.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import churn, customers, features, segments
 from tillroll.operators.customers import ACTIVITY_KEYS
 from tillroll.operators.evaluation import area_under_roc, weighted_f1
-from tillroll.plans.live import arrivals_upsert
+from tillroll.plans.live import arrivals_upsert, sales_before_and_after
 from tillroll.plans.processing import processed_transactions
 from tillroll.sources.models import keep_models, kept_model
 from tillroll.sources.tables import checkpointed, new_work_path
@@ -42,8 +42,9 @@ def churn_scores(processed: DataFrame, folder: str) -> DataFrame:
     Customers without a dated sale have no recency, so their scores are NULL.
     """
     model = kept_model(processed.sparkSession, folder)
-    activity = customers.customer_recency(customers.customer_activity(processed), customers.latest_date(processed))
-    activity = checkpointed(activity)
+    activity = checkpointed(customers.customer_activity(processed))
+    # The end of the data is the last purchase of all customers, so the sales are read only once.
+    activity = customers.customer_recency(activity, activity.select(F.max(F.to_date("last_purchase_date"))).scalar())
     keep = [*ACTIVITY_KEYS, "total_transactions", "total_purchase_amount", "recency_days"]
     p = vector_to_array(F.col("probability"))[1]
     scored = model.transform(activity.where(features.measured())).select(
@@ -58,8 +59,9 @@ def churn_scores(processed: DataFrame, folder: str) -> DataFrame:
 def live_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn scores of customers after the live deliveries, by the model kept from the export."""
     folder = new_work_path(spark, "churn-model")
-    keep_churn_model(processed_transactions(spark, data_dir), folder)
-    return churn_scores(arrivals_upsert(spark, data_dir), folder)
+    history, current = sales_before_and_after(spark, data_dir)
+    keep_churn_model(history, folder)
+    return churn_scores(current, folder)
 
 
 def keep_segments(processed: DataFrame, folder: str) -> None:

@@ -48,6 +48,21 @@ def arrivals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _upserted_versions(spark, data_dir)[1]
 
 
+def sales_before_and_after(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The export's processed sales, and the same after the delivery log is merged in by transaction id.
+
+    The export is deduplicated and written once, with the sales that a delivery replaces marked. The mark
+    is made where the deduplication has already brought each id together, so the sales are shuffled
+    once for both. The second table has the rows of ``arrivals_upsert``.
+    """
+    log = read_table(spark, data_dir, "txn_arrivals")
+    marked, path = arrivals.mark_delivered(processed_transactions(spark, data_dir), log), new_work_path(spark, "marked-sales")
+    marked.write.parquet(path)
+    marked = spark.read.schema(marked.schema).parquet(path)
+    delivered = apply_row_rules(arrivals.latest_deliveries(log)).select(*S.PROCESSED_COLUMNS)
+    return marked.drop("delivered"), marked.where("not delivered").drop("delivered").unionByName(delivered)
+
+
 _LATEST_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT transaction_id, timestamp, customer_id, customer_name, city, customer_type, product_name,
