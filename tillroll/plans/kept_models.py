@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import churn, customers, features, segments
 from tillroll.operators.customers import ACTIVITY_KEYS
 from tillroll.operators.evaluation import area_under_roc, weighted_f1
-from tillroll.plans.live import arrivals_upsert, sales_before_and_after
+from tillroll.plans.live import sales_before_and_after
 from tillroll.plans.processing import processed_transactions
 from tillroll.sources.models import keep_models, kept_model
 from tillroll.sources.tables import checkpointed, new_work_path
@@ -86,10 +86,10 @@ def nearest_segments(processed: DataFrame, folder: str) -> DataFrame:
 def live_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments of customers after the live deliveries, by the centroids kept from the export, and their segments before."""
     folder = new_work_path(spark, "segments")
-    history = processed_transactions(spark, data_dir)
+    history, current = sales_before_and_after(spark, data_dir)
     keep_segments(history, folder)
     before = nearest_segments(history, folder).withColumnRenamed("cluster", "previous_cluster")
-    return nearest_segments(arrivals_upsert(spark, data_dir), folder).join(before, "customer_id", "left")
+    return nearest_segments(current, folder).join(before, "customer_id", "left")
 
 
 @dataclass
