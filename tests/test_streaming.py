@@ -195,6 +195,37 @@ def test_live_kpis_follow_the_table_across_batches_and_restarts(spark, odd_dir):
     assert got["avg_order_value"] == pytest.approx(expected["avg_order_value"], rel=1e-12)
 
 
+def test_live_kpis_take_back_replaced_deliveries(spark):
+    from rows import BASE
+    from tillroll import schema as S
+    from tillroll.operators.metrics import sales_kpis
+    from tillroll.streaming import live_kpis
+
+    # Made up for this test: (delivery, transaction, customer, quantity) per batch. Sales change customers,
+    # become invalid and valid again, and one delivery is read after a newer one.
+    batches = [
+        [(1, "a", 1, 2), (2, "b", 1, 1), (3, None, 3, 1)],
+        [(5, "a", 2, 3), (6, "c", 3, 1), (7, "c", 4, 1)],
+        [(4, "a", 5, 9), (8, "b", 1, 0), (9, "c", None, 1)],
+        [(10, "b", 2, 4), (11, "d", 1, 1)],
+        [(12, "a", 2, 0), (13, "b", 2, 0)],
+    ]
+    source, root = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    log = None
+    for n, batch in enumerate(batches):
+        rows = []
+        for delivery, transaction, customer, quantity in batch:
+            row = BASE | {"transaction_id": transaction, "customer_id": customer, "quantity": quantity, "total_amount": 10.0 * quantity}
+            row |= {"delivery_id": delivery, "arrived_at": BASE["timestamp"], "batch_no": n}
+            rows.append(tuple(row[c] for c in S.ARRIVAL_SCHEMA.fieldNames()))
+        part = spark.createDataFrame(rows, S.ARRIVAL_SCHEMA)
+        part.coalesce(1).write.mode("append").parquet(f"{source}/log")
+        log = part if log is None else log.union(part)
+        live_kpis.start_live_kpi_stream(spark, f"{source}/log", f"{root}/kpis", f"{root}/c", compact_every=2).awaitTermination()
+        assert live_kpis.latest_kpis(spark, f"{root}/kpis").first() == sales_kpis(_batch_table(log)).first()
+    assert live_kpis.read_kpi_history(spark, f"{root}/kpis").count() == len(batches)
+
+
 def test_stream_jobs_on_an_empty_log(spark):
     from tillroll import schema as S
     from tillroll.plans import streams

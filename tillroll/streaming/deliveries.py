@@ -92,23 +92,28 @@ def _merge_latest(rows: DataFrame) -> DataFrame:
     )
 
 
-def _merged(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
-    """Newest base plus later change sets (up to batch ``upto``), latest version per id."""
+def change_log(spark: SparkSession, root: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
+    """Rows of the newest base below ``root`` and of the change sets after it (up to batch ``upto``)."""
     bases = [b for b in committed_numbers(spark, f"{root}/base", "upto") if upto is None or b <= upto]
     parts = []
     after = -1
     if bases:
         after = bases[-1]
-        parts.append(spark.read.schema(_TABLE_SCHEMA).parquet(f"{root}/base/upto={after}"))
+        parts.append(spark.read.schema(schema).parquet(f"{root}/base/upto={after}"))
     batches = [n for n in committed_numbers(spark, f"{root}/changes", "batch_id") if after < n and (upto is None or n <= upto)]
     if batches:  # by name: a folder that is still being written has no success marker
-        parts.append(spark.read.schema(_TABLE_SCHEMA).parquet(*(f"{root}/changes/batch_id={n}" for n in batches)))
+        parts.append(spark.read.schema(schema).parquet(*(f"{root}/changes/batch_id={n}" for n in batches)))
     if not parts:
-        return spark.createDataFrame([], _TABLE_SCHEMA)
+        return spark.createDataFrame([], schema).limit(0)  # known to be empty when planned, so joins with it vanish
     rows = parts[0]
     for extra in parts[1:]:
         rows = rows.unionByName(extra)
-    return _merge_latest(rows)
+    return rows
+
+
+def _merged(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    """Newest base plus later change sets (up to batch ``upto``), latest version per id."""
+    return _merge_latest(change_log(spark, root, _TABLE_SCHEMA, upto))
 
 
 def read_current_table(spark: SparkSession, root: str) -> DataFrame:

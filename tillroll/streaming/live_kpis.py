@@ -1,9 +1,7 @@
 """Running sales KPIs over the delivery log, maintained incrementally.
 
-Recomputing revenue, transactions and distinct customers over the whole
-current table after every micro-batch costs a pass over the table per
-batch. Here the stream keeps, in Spark's state store, the few facts the
-KPIs depend on and turns each batch into deltas:
+Beside the totals, the stream keeps the few facts they depend on, as two
+small tables that grow by one change set per micro-batch:
 
 1. Per transaction id: the latest delivery seen, whether it passes the
    processing rules, its customer and its total. A newer delivery retracts
@@ -13,31 +11,40 @@ KPIs depend on and turns each batch into deltas:
    customer enters the distinct count when that goes from 0 to 1 and leaves
    it when it returns to 0.
 
-The running totals after each batch are the previous totals plus the
-batch's deltas, written to a folder named after the batch, so a replayed
-batch rewrites the same row. Cost per batch follows the batch, and state
-grows with the number of transactions and customers, as the table does.
+A batch looks up only the transactions and customers that it changes. The
+running totals after it are the previous totals plus its deltas, written to
+a folder named after the batch, as its change sets are, so a replayed batch
+rewrites the same rows. All of it is joins and aggregations of Spark SQL.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tillroll.operators.cleaning import KEY_COLUMNS, clamp_negatives, fill_defaults, flag_consistent_totals
 from tillroll.operators.enrichment import valid_sale
-from tillroll.session import ROCKSDB_STATE_STORE
 from tillroll.sources.tables import committed_numbers
-from tillroll.streaming.deliveries import read_delivery_stream
+from tillroll.streaming.deliveries import COMPACT_EVERY, change_log, read_delivery_stream
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-DELTA_SCHEMA = "customer_id long, revenue double, transactions long"
-CUSTOMER_DELTA_SCHEMA = "revenue double, transactions long, customers long"
+_SALES_SCHEMA = T.StructType(
+    [
+        T.StructField("transaction_id", T.StringType()),
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("counts", T.BooleanType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("total_amount", T.DoubleType()),
+    ]
+)
+_CUSTOMERS_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("revenue", T.DoubleType()),
+        T.StructField("transactions", T.LongType()),
+    ]
+)
 KPI_SCHEMA = T.StructType(
     [
         T.StructField("total_revenue", T.DoubleType()),
@@ -64,108 +71,75 @@ def delivery_contributions(deliveries: DataFrame) -> DataFrame:
     return checked.select("transaction_id", "delivery_id", "customer_id", "total_amount", counts.alias("counts"))
 
 
-class LatestDeliveryDeltas(StatefulProcessor):
-    """Per transaction id: emit the KPI change its newest delivery makes."""
+def _latest_contributions(rows: DataFrame) -> DataFrame:
+    """Per transaction id, the contribution of its delivery with the highest ``delivery_id``."""
+    latest = F.max(F.struct("delivery_id", "counts", "customer_id", "total_amount")).alias("_l")
+    return rows.groupBy("transaction_id").agg(latest).select("transaction_id", "_l.*")
+
+
+def _per_customer(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("customer_id").agg(F.sum("revenue").alias("revenue"), F.sum("transactions").alias("transactions"))
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.latest = handle.getValueState(
-            "latest", "delivery_id long, counts boolean, customer_id long, total double"
+
+def customer_changes(newest: DataFrame, known: DataFrame) -> DataFrame:
+    """Per customer, the revenue and transactions that ``newest`` contributions add to those of ``known`` ones.
+
+    A delivery older than the known one changes nothing; a newer one takes the known contribution back.
+    """
+    before = known.join(newest.select("transaction_id"), "transaction_id", "left_semi")
+    before = _latest_contributions(before).select("transaction_id", F.struct("*").alias("old"))
+    both = newest.select("transaction_id", F.struct("*").alias("new")).join(before, "transaction_id", "left")
+
+    def change(version: str, sign: int):
+        return F.struct(
+            F.col(f"{version}.counts").alias("counts"),
+            F.col(f"{version}.customer_id").alias("customer_id"),
+            (F.col(f"{version}.total_amount") * sign).alias("revenue"),
+            F.lit(sign).cast("long").alias("transactions"),
         )
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        newest = max(rows, key=lambda r: r["delivery_id"])
-        known = self.latest.get()  # None for an id not seen before; one state read per id
-        if known is not None:
-            delivery_id, counted, customer_id, total = known
-            if delivery_id >= newest["delivery_id"]:
-                return
-            if counted:
-                yield Row(customer_id=customer_id, revenue=-total, transactions=-1)
-        if newest["counts"]:
-            yield Row(customer_id=newest["customer_id"], revenue=newest["total_amount"], transactions=1)
-            self.latest.update((newest["delivery_id"], True, newest["customer_id"], newest["total_amount"]))
-        else:
-            self.latest.update((newest["delivery_id"], False, None, None))
-
-    def close(self) -> None:
-        pass
-
-
-class CustomerDeltas(StatefulProcessor):
-    """Per customer: sum the changes and note when the customer enters or leaves the count."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.counted = handle.getValueState("counted", "transactions long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        revenue, change = 0.0, 0
-        for r in rows:
-            revenue += r["revenue"]
-            change += r["transactions"]
-        known = self.counted.get()
-        before = known[0] if known is not None else 0
-        after = before + change
-        if after:
-            self.counted.update((after,))
-        elif known is not None:
-            self.counted.clear()
-        yield Row(revenue=revenue, transactions=change, customers=int(after > 0) - int(before > 0))
-
-    def close(self) -> None:
-        pass
-
-
-def kpi_deltas(deliveries: DataFrame) -> DataFrame:
-    """The stream of KPI changes (revenue, transactions, customers) made by the deliveries."""
-    per_transaction = (
-        delivery_contributions(deliveries)
-        .groupBy("transaction_id")
-        .transformWithState(LatestDeliveryDeltas(), DELTA_SCHEMA, "Append", "None")
-    )
-    return per_transaction.groupBy("customer_id").transformWithState(
-        CustomerDeltas(), CUSTOMER_DELTA_SCHEMA, "Append", "None"
+    newer = both.where("old is null or old.delivery_id < new.delivery_id")
+    changes = newer.select(F.explode(F.array(change("new", 1), change("old", -1))).alias("c")).select("c.*")
+    return _per_customer(changes.where("counts"))
+
+
+def _kpi_changes(changes: DataFrame, known: DataFrame) -> DataFrame:
+    """One row: the change of revenue, transactions and distinct customers."""
+    before = _per_customer(known.join(changes.select("customer_id"), "customer_id", "left_semi"))
+    counted = F.coalesce(F.col("before"), F.lit(0))
+    both = changes.join(before.select("customer_id", F.col("transactions").alias("before")), "customer_id", "left")
+    entered = (counted + F.col("transactions") > 0).cast("long") - (counted > 0).cast("long")
+    return both.agg(
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(F.sum(entered), F.lit(0)).alias("total_customers"),
+        F.coalesce(F.sum("transactions"), F.lit(0)).alias("total_transactions"),
     )
 
 
-def _add_batch(kpi_root: str):
+def _add_batch(kpi_root: str, compact_every: int):
+    # Readers of the totals skip folders whose name begins with an underscore.
+    sales, customers = f"{kpi_root}/_sales", f"{kpi_root}/_customers"
+
+    def stored(df: DataFrame, path: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        newest = stored(_latest_contributions(batch), f"{sales}/changes/batch_id={batch_id}")
+        changes = customer_changes(newest, change_log(spark, sales, _SALES_SCHEMA, batch_id - 1))
+        changes = stored(changes, f"{customers}/changes/batch_id={batch_id}")
+        totals = _kpi_changes(changes, change_log(spark, customers, _CUSTOMERS_SCHEMA, batch_id - 1))
         earlier = [b for b in committed_numbers(spark, kpi_root, "batch_id") if b < batch_id]
-        change = batch.agg(
-            F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
-            F.coalesce(F.sum("transactions"), F.lit(0)).alias("transactions"),
-            F.coalesce(F.sum("customers"), F.lit(0)).alias("customers"),
-        )
         if earlier:
-            before = spark.read.schema(KPI_SCHEMA).parquet(f"{kpi_root}/batch_id={earlier[-1]}").drop("batch_id")
-        else:
-            before = spark.createDataFrame(
-                [(0.0, 0, 0, None)],
-                "total_revenue double, total_customers long, total_transactions long, avg_order_value double",
-            )
-        # Both sides are one row; the sum is a projection over their union.
-        totals = (
-            before.select("total_revenue", "total_transactions", "total_customers")
-            .unionByName(
-                change.select(
-                    F.col("revenue").alias("total_revenue"),
-                    F.col("transactions").alias("total_transactions"),
-                    F.col("customers").alias("total_customers"),
-                )
-            )
-            .agg(
-                F.sum("total_revenue").alias("total_revenue"),
-                F.sum("total_customers").cast("long").alias("total_customers"),
-                F.sum("total_transactions").cast("long").alias("total_transactions"),
-            )
-        )
-        result = totals.select(
-            "total_revenue",
-            "total_customers",
-            "total_transactions",
-            F.try_divide(F.col("total_revenue"), F.col("total_transactions")).alias("avg_order_value"),
-        )
-        result.write.mode("overwrite").parquet(f"{kpi_root}/batch_id={batch_id}")
+            before = spark.read.schema(KPI_SCHEMA).parquet(f"{kpi_root}/batch_id={earlier[-1]}")
+            # Both sides are one row.
+            totals = totals.unionByName(before.select(totals.columns)).agg(*(F.sum(c).alias(c) for c in totals.columns))
+        average = F.try_divide(F.col("total_revenue"), F.col("total_transactions"))
+        totals.withColumn("avg_order_value", average).write.mode("overwrite").parquet(f"{kpi_root}/batch_id={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            stored(_latest_contributions(change_log(spark, sales, _SALES_SCHEMA, batch_id)), f"{sales}/base/upto={batch_id}")
+            stored(_per_customer(change_log(spark, customers, _CUSTOMERS_SCHEMA, batch_id)), f"{customers}/base/upto={batch_id}")
 
     return run
 
@@ -177,28 +151,19 @@ def start_live_kpi_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Maintain running sales KPIs of the delivery log at ``kpi_root``, one row per batch.
 
-    The stateful steps need the RocksDB state store. The provider is fixed
-    when a query starts (and recorded in its checkpoint), so it is set for
-    the start only and the session's own setting is restored afterwards.
+    Every ``compact_every`` batches the change sets are folded into a base, so lookups stay bounded.
     """
     writer = (
-        kpi_deltas(read_delivery_stream(spark, source, max_files_per_trigger))
-        .writeStream.foreachBatch(_add_batch(kpi_root))
+        delivery_contributions(read_delivery_stream(spark, source, max_files_per_trigger))
+        .writeStream.foreachBatch(_add_batch(kpi_root, compact_every))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    previous = spark.conf.get(STATE_STORE_SETTING, None)
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
-    try:
-        return writer.start()
-    finally:
-        if previous is None:
-            spark.conf.unset(STATE_STORE_SETTING)
-        else:
-            spark.conf.set(STATE_STORE_SETTING, previous)
+    return writer.start()
 
 
 def read_kpi_history(spark: SparkSession, kpi_root: str) -> DataFrame:
