@@ -61,9 +61,8 @@ def test_sales_before_and_after_deliveries_move_the_export_once(spark, odd_dir):
 
 def test_live_segments_place_customers_by_their_sales_after_the_deliveries(spark, odd_dir):
     folder = tempfile.mkdtemp(prefix="run-")
-    history = processed_transactions(spark, odd_dir)
-    kept_models.keep_segments(history, folder)
-    before = {r.customer_id: r.cluster for r in kept_models.nearest_segments(history, folder).collect()}
+    kept_models.keep_segments(processed_transactions(spark, odd_dir), folder)
+    before = {r.customer_id: r.cluster for r in modelling.customer_segments(spark, odd_dir).collect()}
     after = kept_models.nearest_segments(live.arrivals_upsert(spark, odd_dir), folder).collect()
     found = {tuple(r) for r in kept_models.live_customer_segments(spark, odd_dir).collect()}
     assert found == {(r.customer_id, r.cluster, before.get(r.customer_id)) for r in after} and found

@@ -86,8 +86,9 @@ def nearest_segments(processed: DataFrame, folder: str) -> DataFrame:
 def live_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments of customers after the live deliveries, by the centroids kept from the export, and their segments before."""
     folder = new_work_path(spark, "segments")
+    # k-means starts from rows chosen by their place, so it is fitted as in customer_segments, not on the written table.
+    keep_segments(processed_transactions(spark, data_dir), folder)
     history, current = sales_before_and_after(spark, data_dir)
-    keep_segments(history, folder)
     before = nearest_segments(history, folder).withColumnRenamed("cluster", "previous_cluster")
     return nearest_segments(current, folder).join(before, "customer_id", "left")
 
