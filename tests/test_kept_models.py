@@ -47,6 +47,7 @@ def _same(a, b) -> bool:
 def test_sales_before_and_after_deliveries_move_the_export_once(spark, odd_dir):
     threshold = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(threshold)
+    spark.catalog.clearCache()  # a cached export would be planned in another way
     spark.conf.set(threshold, "-1")  # as for tables too large to broadcast
     try:
         marked = mark_delivered(processed_transactions(spark, odd_dir), read_table(spark, odd_dir, "txn_arrivals"))
