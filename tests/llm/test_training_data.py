@@ -102,6 +102,20 @@ def test_packed_documents_hold_the_librarys_ids(spark, odd_docs, odd_texts, monk
         assert len(fill) == -(-sum(map(len, ids.values())) // 512)
 
 
+def test_common_words_are_encoded_without_a_library_call_for_each(monkeypatch):
+    from tokenizers import Tokenizer
+
+    rng = random.Random(3)
+    common = "aeinrstéüñßÉДжё'’-.,!?07\n\t    "
+    texts = ["".join(rng.choices(common, k=400)) for _ in range(20)]  # made up for the test, so hardly a word comes twice
+    other = "It's one<|endoftext|> e\u0301t 中文 İΣ x² \u00a0 \u0301 a|b <|endoftext|"
+    library, words = Tokenizer.from_file(WORDS), packing.WordEncoder(WORDS)
+    assert np.frombuffer(words.encode(other), "<u4").tolist() == library.encode(other, add_special_tokens=False).ids
+    monkeypatch.setattr(words, "_tokenizer", None)
+    for text in texts:
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_exchanges_empty_bins_that_best_fit_leaves():
     rng = random.Random(5)
     lengths = [rng.randint(900, 1500) for _ in range(5_000)]

@@ -14,7 +14,9 @@ not left behind in every group, and no task gets more than a group.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
@@ -27,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.llm.bpe import _byte_letters
 from tillroll.llm.graph import written
 from tillroll.sources.tables import read_table
 
@@ -36,14 +39,23 @@ END_ID = 1  # follows every document
 GROUP = 20_000  # pieces packed in one task
 FAN_IN = 50
 _CACHED_BYTES = 100_000_000  # of the words whose ids a worker keeps
+# Latin and Cyrillic letters that Unicode normalization leaves as they are and that have one lower-case letter each.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-žА-яЁё"
+_UNCOMMON = re.compile(rf"[^\t\n\r -~¡«»¿–—‘’“”…€{_LETTERS}]")
+_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[0-9]|[^\s{_LETTERS}0-9]+")
 _PIECE = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
 
 
 class WordEncoder:
-    """Token ids of texts under a vocabulary whose tokens never hold white space, with the ids of known words kept."""
+    """Token ids of texts under a vocabulary that lower-cases them and ends words with ``</w>``.
+
+    Words of common characters are merged by tiktoken, many at once: a space after each word stands for the ``</w>``.
+    Words with other characters, or with special tokens, go to the tokenizers library, and their ids are kept.
+    """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        import tiktoken
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(vocabulary)
@@ -51,17 +63,41 @@ class WordEncoder:
         self._tokenizer.no_padding()
         self._ids: dict[str, bytes] = {}
         self._size = 0
+        with open(vocabulary, encoding="utf-8") as f:
+            content = json.load(f)
+        self._special = [t["content"] for t in content["added_tokens"]]
+        letters = _byte_letters()
+        ranks = {
+            bytes(letters[c] for c in t.removesuffix("</w>")) + b" " * t.endswith("</w>"): i
+            for t, i in content["model"]["vocab"].items() if t not in self._special
+        }
+        self._merges = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self._uncommon_or_special = re.compile("|".join([_UNCOMMON.pattern, *map(re.escape, self._special)]))
 
     def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit numbers. A space always parts tokens, so words are encoded alone."""
-        words = text.split(" ")
-        if self._size > _CACHED_BYTES:
-            self._ids, self._size = {}, 0
-        new = [w for w in set(words) if w not in self._ids]
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            ids = self._ids[word] = np.array(found.ids, dtype="<u4").tobytes()
+        """Ids as little-endian unsigned 32-bit numbers. A space always parts tokens, so texts are encoded between spaces."""
+        uncommon = self._uncommon_or_special if any(s in text for s in self._special) else _UNCOMMON
+        parts, done = [], 0
+        while found := uncommon.search(text, done):
+            start = text.rfind(" ", done, found.start()) + 1 or done
+            end = text.find(" ", found.start())
+            end = len(text) if end < 0 else end
+            parts += [self._common(text[done:start]), self._word(text[start:end])]
+            done = end
+        return b"".join([*parts, self._common(text[done:])])
+
+    def _common(self, text: str) -> bytes:
+        words = _WORDS.findall(text.lower())
+        return self._merges.encode_to_numpy(" ".join(words) + " ").astype("<u4").tobytes() if words else b""
+
+    def _word(self, word: str) -> bytes:
+        ids = self._ids.get(word)
+        if ids is None:
+            if self._size > _CACHED_BYTES:
+                self._ids, self._size = {}, 0
+            ids = self._ids[word] = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
             self._size += len(word) + len(ids) + 150
-        return b"".join(map(self._ids.__getitem__, words))
+        return ids
 
 
 @cache
