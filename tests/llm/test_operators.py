@@ -230,6 +230,18 @@ def test_repeats_of_texts_that_share_an_id(spark, odd_texts):
     assert kept == [(0, b""), (0, b"y"), (1, b"short"), (1, b"x"), (2, b"z" * 399)]
 
 
+def test_repeat_free_documents_hold_their_remaining_text(spark, odd_texts, tmp_path):
+    """The text that is left comes with its counts; a character cut by a passage is marked."""
+    passage = odd_texts[1][:600]
+    # Both texts go on with the first byte of a two-byte character, so it belongs to the passage.
+    texts = [(1, f"one:{passage}é end"), (2, f"two;{passage}è"), (3, "short"), (4, None)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in repeats.repeat_free_documents(spark, str(tmp_path)).collect()}
+    assert {k: r.text for k, r in found.items()} == {1: "one:\ufffd end", 2: "two;\ufffd", 3: "short", 4: ""}
+    assert found[1].n_removed == len(passage.encode()) + 1
+    assert found[1].kept_sha256 == hashlib.sha256(b"one:\xa9 end").hexdigest()
+
+
 def test_passages_in_long_repetitive_texts():
     """A line of three million dashes is searched piece by piece, and passages with dashes are found in it."""
     rule, table = "-" * 200, "| a | b |" + "-" * 120 + "| total |"
